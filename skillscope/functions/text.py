@@ -72,12 +72,13 @@ SENIORITY_LEVELS: tuple[tuple[str, str], ...] = (
 
 
 def seniority_label(raw: Column | str) -> Column:
-    """Ordered label of a raw seniority value, NULL when unknown."""
-    key = F.lower(F.trim(col_of(raw)))
-    out = None
-    for value, label in SENIORITY_LEVELS:
-        out = (F.when(key == value, label) if out is None else out.when(key == value, label))
-    return out
+    """Ordered label of a raw seniority value, NULL when unknown.
+
+    One map lookup keeps the expression small: a single literal map from the
+    lower-cased value to its label.
+    """
+    levels = F.create_map(*[F.lit(x) for pair in SENIORITY_LEVELS for x in pair])
+    return F.try_element_at(levels, F.lower(F.trim(col_of(raw))))
 
 
 def seniority_level(label: Column | str) -> Column:

@@ -90,10 +90,15 @@ def star_join(fact: DataFrame, skills: DataFrame, jobs: DataFrame, seniorities:
               "fk_dim_categories", "left")
         .select("job_id", "salary_low", "salary_high", "seniority_label", "job_category")
     )
-    long = (
-        fact.join(F.broadcast(skills.select(F.col("id").alias("fk_dim_skills"), "skill_agr")), "fk_dim_skills", "left")
-        .join(offers, "job_id", "left")
-        .select("job_id", "skill_agr", "salary_low", "salary_high", "seniority_label", "job_category")
+    facts = fact.join(F.broadcast(skills.select(F.col("id").alias("fk_dim_skills"), "skill_agr")),
+                      "fk_dim_skills", "left")
+    return long_join(facts.select("job_id", "skill_agr"), offers)
+
+
+def long_join(facts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Facts (job_id, skill_agr) with their offer; incomplete rows and buckets drop."""
+    long = facts.join(offers, "job_id", "left").select(
+        "job_id", "skill_agr", "salary_low", "salary_high", "seniority_label", "job_category"
     )
     not_bucket = ~F.col("skill_agr").isin(*BUCKET_SKILLS)
     for prefix in BUCKET_PREFIXES:

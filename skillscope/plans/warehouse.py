@@ -159,10 +159,19 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined star as one lazy plan, for jobs that do not need the files."""
-    t = star_tables(spark, data_dir)
-    return star_ops.star_join(t["fact_skills"], t["dim_skills"], t["master_dim_job"], t["dim_job_seniority"],
-                              t["dim_categories"])
+    """The joined star as one lazy plan, for jobs that do not need the files.
+
+    It holds the rows the star's join gives back, without numbering and
+    re-joining the small dimensions: the facts meet the offer dimension on
+    job_id directly.
+    """
+    job_offers = _job_offers(spark, data_dir)
+    deduped = wh.skill_dedupe(_offer_skills(spark, data_dir))
+    offers = wh.clean_offers(job_offers).select("job_link", "job_id")
+    tagged = deduped.select("job_link", "job_id", "skills").join(offers.select("job_link"), "job_link", "inner")
+    canonical = canonical_table(spark, data_dir).select("skills", "skill_agr")
+    facts = tagged.join(canonical, "skills", "left").select("job_id", "skill_agr")
+    return star_ops.long_join(facts, star_ops.offer_dimension(job_offers))
 
 
 def offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
