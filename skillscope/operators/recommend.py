@@ -158,27 +158,32 @@ def market_scope(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def pair_matches(profiles: DataFrame, patterns: DataFrame, buckets: int = 8,
-                 with_arrays: bool = False) -> DataFrame:
+def pattern_skills(patterns: DataFrame) -> DataFrame:
+    """One row per pattern and feature, with what eligibility needs."""
+    return patterns.select(
+        "pattern_id", "segment", "seniority", "n", "weight", F.explode("features").alias("skill")
+    )
+
+
+def pair_matches(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
     """(profile, pattern) pairs sharing at least one skill, with m, n and weight.
 
     Only eligible pairs are kept: the pattern's level is at most the
     profile's, and its segment is wanted (or the profile wants the whole
-    market). The join runs on (skill, bucket); see the module notes.
+    market). The join runs on (skill, bucket); see the module notes. Only
+    fixed-width columns cross the join and the aggregation, so both stay on
+    the hash-based, code-generated paths.
     """
-    p = profiles.select("profile_id", "level", "segs", "skills", F.explode("skills").alias("skill"))
+    p = profiles.select("profile_id", "level", "segs", F.explode("skills").alias("skill"))
     p = p.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    o = patterns.select(
-        "pattern_id", "segment", "seniority", "n", "weight", "features", F.explode("features").alias("skill")
-    ).withColumn("bucket", F.pmod(F.col("pattern_id"), F.lit(buckets)).cast("int"))
+    o = pattern_skills(patterns).withColumn("bucket", F.pmod(F.col("pattern_id"), F.lit(buckets)).cast("int"))
     joined = p.join(o, ["skill", "bucket"]).where(
         (F.col("seniority") <= F.col("level"))
         & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
     )
-    aggs = [F.count(F.lit(1)).alias("m"), F.any_value("n").alias("n"), F.any_value("weight").alias("weight")]
-    if with_arrays:
-        aggs += [F.any_value("features").alias("features"), F.any_value("skills").alias("skills")]
-    return joined.groupBy("profile_id", "pattern_id").agg(*aggs)
+    return joined.groupBy("profile_id", "pattern_id").agg(
+        F.count(F.lit(1)).alias("m"), F.first("n").alias("n"), F.first("weight").alias("weight")
+    )
 
 
 def fits(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
@@ -202,11 +207,16 @@ def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFram
 
 
 def skill_flips(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """Per profile and unheld skill: eligible offers that adding the skill makes fit."""
-    pairs = pair_matches(profiles, patterns, buckets, with_arrays=True)
-    near = pairs.where((F.col("n") - 2 * F.col("m")).isin(0, 1)).select(
-        "profile_id", "weight", F.explode(F.array_except("features", "skills")).alias("skill")
-    )
+    """Per profile and unheld skill: eligible offers that adding the skill makes fit.
+
+    Near-miss pairs (n - 2m is 0 or 1) are a small share of all pairs; only
+    they meet the pattern features again, by pattern id, and skills already
+    held are removed by an anti-join on (profile, skill).
+    """
+    pairs = pair_matches(profiles, patterns, buckets)
+    near = pairs.where((F.col("n") - 2 * F.col("m")).isin(0, 1)).select("profile_id", "pattern_id", "weight")
+    feats = patterns.select("pattern_id", F.explode("features").alias("skill"))
+    near_skills = near.join(feats, "pattern_id").select("profile_id", "skill", "weight")
     singles = patterns.where(F.col("n") == 1).select(
         "segment", "seniority", F.col("features")[0].alias("skill"), F.col("weight")
     )
@@ -214,10 +224,14 @@ def skill_flips(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> D
     keys = profile_keys(profiles)
     on = [keys["whole"] == single_cum["whole"], keys["segment"].eqNullSafe(single_cum["segment"]),
           keys["level"] == single_cum["level"]]
-    lone = keys.join(F.broadcast(single_cum), on).where(~F.array_contains(keys["skills"], single_cum["skill"]))
-    lone = lone.select(keys["profile_id"], single_cum["weight"], single_cum["skill"])
-    return near.unionByName(lone).groupBy("profile_id", "skill").agg(
-        F.sum("weight").cast("bigint").alias("offers_gained")
+    lone = keys.join(F.broadcast(single_cum), on).select(keys["profile_id"], single_cum["skill"],
+                                                          single_cum["weight"])
+    held = profiles.select("profile_id", F.explode("skills").alias("skill"))
+    return (
+        near_skills.unionByName(lone)
+        .join(held, ["profile_id", "skill"], "left_anti")
+        .groupBy("profile_id", "skill")
+        .agg(F.sum("weight").cast("bigint").alias("offers_gained"))
     )
 
 
