@@ -35,7 +35,7 @@ def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links still to collect, written as the pending-link table and read back."""
     offers = read_table(spark, data_dir, "job_offers", ["job_link", "job_title"])
-    return TableStore(spark).replace("pending_links", lk.pending_links(_links(spark, data_dir), offers))
+    return TableStore.for_source(spark, data_dir).replace("pending_links", lk.pending_links(_links(spark, data_dir), offers))
 
 
 # Intended primary keys of the stored tables.

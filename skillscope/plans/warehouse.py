@@ -54,12 +54,12 @@ def facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seniority_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw seniority values with ordered labels, written as the seniority table."""
-    return TableStore(spark).replace("seniority_dim", wh.seniority_dimension(_job_offers(spark, data_dir)))
+    return TableStore.for_source(spark, data_dir).replace("seniority_dim", wh.seniority_dimension(_job_offers(spark, data_dir)))
 
 
 def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BI offer table, written in place of the previous one."""
-    return TableStore(spark).replace("offers", offers_table(spark, data_dir))
+    return TableStore.for_source(spark, data_dir).replace("offers", offers_table(spark, data_dir))
 
 
 def skill_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def described_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw tag mapped to its canonical skill, written as the tag table."""
-    return TableStore(spark).replace("skill_dim", canonical_table(spark, data_dir))
+    return TableStore.for_source(spark, data_dir).replace("skill_dim", canonical_table(spark, data_dir))
 
 
 def skill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BI skill fact table, written in place of the previous one."""
-    return TableStore(spark).replace("skill_facts", facts_table(spark, data_dir))
+    return TableStore.for_source(spark, data_dir).replace("skill_facts", facts_table(spark, data_dir))
 
 
 def skill_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     written copy, so the offers are not recomputed. A rerun writes new
     versions that replace the old ones for every reader.
     """
-    store = TableStore(spark)
+    store = TableStore.for_source(spark, data_dir)
     job_offers = _job_offers(spark, data_dir)
     seniority = store.replace("seniority_dim", wh.seniority_dimension(job_offers))
     offers = store.replace("offers", wh.clean_offers(job_offers))
@@ -134,7 +134,7 @@ def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five star tables and return the offer dimension."""
-    store = TableStore(spark)
+    store = TableStore.for_source(spark, data_dir)
     tables = star_tables(spark, data_dir)
     for name in STAR_TABLES:
         store.replace(f"star/{name}", tables[name])
@@ -151,7 +151,7 @@ def _read_star(store: TableStore) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star, read it back with declared schemas and join it."""
-    store = TableStore(spark)
+    store = TableStore.for_source(spark, data_dir)
     tables = star_tables(spark, data_dir)
     for name in STAR_TABLES:
         store.replace(f"star/{name}", tables[name])

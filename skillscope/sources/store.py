@@ -8,10 +8,12 @@ append folder, the way a link table grows run by run.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skillscope.session import output_root
@@ -27,6 +29,16 @@ class TableStore:
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, data_dir: str) -> "TableStore":
+        """The store of tables derived from one input folder.
+
+        Outputs of different input folders never mix: each folder gets its own
+        sub-folder, named by a digest of its path.
+        """
+        digest = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, f"{output_root(spark)}/src-{digest}")
+
     # -- file system helpers -------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -81,6 +93,19 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.location(name)}/{_APPEND_DIR}")
 
+    def insert_if_absent(self, name: str, df: DataFrame, key: str, schema: T.StructType) -> int:
+        """Append the rows whose key the table does not hold yet; returns their count.
+
+        The new rows are written to a fresh checkpoint first, so the count and
+        the append see the same rows, and a rerun adds nothing.
+        """
+        existing = self.read_appended(name, schema).select(key).where(F.col(key).isNotNull()).distinct()
+        fresh = df.join(existing, key, "left_anti").select(*schema.fieldNames()).checkpoint()
+        n = fresh.count()
+        if n:
+            self.append(name, fresh)
+        return n
+
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         path = f"{self.location(name)}/{_APPEND_DIR}"
         p, fs = self._fs_path(path)
