@@ -186,3 +186,138 @@ def _histogram(rows: DataFrame, bins: int, by: list[str], density: bool) -> Data
     if density:
         out = out.withColumn("density", F.when(F.col("w") > 0, F.col("n_rows") / (F.col("n") * F.col("w"))))
     return out.drop("n", "w", "_all")
+
+
+def _grid(rows: DataFrame, key: str, values: DataFrame, value: str) -> DataFrame:
+    """Every ``key`` row paired with every ``value`` of a small domain.
+
+    The values are gathered into one array (bounded by the skill vocabulary)
+    and met on a constant key, then exploded, so the grid is enumerated
+    without a join on data.
+    """
+    bag = values.agg(F.collect_set(value).alias("_vals"))
+    return with_one_row(rows.select(key).distinct(), bag).select(key, F.explode("_vals").alias(value))
+
+
+def category_profile(market: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Per category: mean salary, mean level and the share of offers holding each skill.
+
+    A skill is kept when its largest share over categories reaches
+    ``min_share``; kept skills are listed for every category, zeros included.
+    """
+    sizes = market.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("salary_mean").alias("salary_mean"),
+        F.avg(F.col("seniority").cast("double")).alias("seniority"),
+    )
+    held = market.select("category", F.explode("skills").alias("feature")).groupBy("category", "feature").agg(
+        F.count(F.lit(1)).alias("k")
+    )
+    shares = held.join(F.broadcast(sizes.select("category", "n")), "category").select(
+        "category", "feature", (F.col("k") / F.col("n")).alias("value")
+    )
+    kept = shares.groupBy("feature").agg(F.max("value").alias("top")).where(F.col("top") >= min_share)
+    grid = _grid(sizes, "category", kept, "feature")
+    skills = grid.join(shares, ["category", "feature"], "left").select(
+        "category", "feature", F.coalesce("value", F.lit(0.0)).alias("value")
+    )
+    level = sizes.select("category", F.lit("salary_mean").alias("feature"), F.col("salary_mean").alias("value"))
+    sen = sizes.select("category", F.lit("seniority").alias("feature"), F.col("seniority").alias("value"))
+    return level.unionByName(sen).unionByName(skills)
+
+
+def profile_zscores(profile: DataFrame) -> DataFrame:
+    """z of each feature across categories with the sample deviation; NULL when it is 0."""
+    stats = profile.groupBy("feature").agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_s"))
+    return profile.join(F.broadcast(stats), "feature").select(
+        "category", "feature", "value",
+        F.when(F.col("_s") > 0, (F.col("value") - F.col("_m")) / F.col("_s")).alias("z"),
+    )
+
+
+def profile_distances(profile: DataFrame) -> DataFrame:
+    """Euclidean distances between categories' standardised profiles (population deviation).
+
+    The self-join on the feature pairs categories, a domain bounded by the
+    category list, never by the offers.
+    """
+    stats = profile.groupBy("feature").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
+    std = profile.join(F.broadcast(stats.where(F.col("_s") > 0)), "feature").select(
+        "category", "feature", ((F.col("value") - F.col("_m")) / F.col("_s")).alias("z")
+    )
+    a = std.select(F.col("category").alias("category_a"), "feature", F.col("z").alias("za"))
+    b = std.select(F.col("category").alias("category_b"), "feature", F.col("z").alias("zb"))
+    pairs = a.join(b, "feature").where(F.col("category_a") < F.col("category_b"))
+    return pairs.groupBy("category_a", "category_b").agg(
+        F.sqrt(F.sum((F.col("za") - F.col("zb")) * (F.col("za") - F.col("zb")))).alias("distance")
+    )
+
+
+def skill_correlation(market: DataFrame, cutoff: float = 0.05) -> DataFrame:
+    """Pearson r between the indicators of frequent skills, every ordered pair.
+
+    Co-occurrence counts come from pairing the frequent skills within each
+    offer (bounded by the offer's own skills); the full grid of frequent
+    skills is enumerated from their bounded list, so pairs that never meet
+    read r from c = 0.
+    """
+    freq = frequent_skills(market, cutoff).select("skill", "offers")
+    n = market.agg(F.count(F.lit(1)).cast("double").alias("n"))
+    names = freq.agg(F.collect_set("skill").alias("_f"))
+    held = with_one_row(market.select("job_id", "skills"), names).select(
+        "job_id", F.array_intersect("skills", "_f").alias("fs")
+    )
+    co = held.select("job_id", F.explode("fs").alias("skill_a"), "fs").select(
+        "skill_a", F.explode("fs").alias("skill_b")
+    ).groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("c"))
+    grid = with_one_row(freq.select(F.col("skill").alias("skill_a"), F.col("offers").alias("a")), names).select(
+        "skill_a", "a", F.explode("_f").alias("skill_b")
+    ).join(freq.select(F.col("skill").alias("skill_b"), F.col("offers").alias("b")), "skill_b")
+    rows = with_one_row(grid.join(co, ["skill_a", "skill_b"], "left"), n)
+    a, b, c, nn = (F.col("a").cast("double"), F.col("b").cast("double"),
+                   F.coalesce(F.col("c"), F.lit(0)).cast("double"), F.col("n"))
+    den = a * (nn - a) * b * (nn - b)
+    return rows.select("skill_a", "skill_b", F.when(den > 0, (nn * c - a * b) / F.sqrt(den)).alias("r"))
+
+
+def top_skills_by_category(market: DataFrame, k: int = 10) -> DataFrame:
+    """The k skills held by most offers of each category, with their share."""
+    from skillscope.operators.ranking import top_k
+
+    sizes = market.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    held = market.select("category", F.explode("skills").alias("skill")).groupBy("category", "skill").agg(
+        F.count(F.lit(1)).alias("offers")
+    )
+    ranked_rows = top_k(held, [F.col("offers").desc(), F.col("skill").asc()], k, by=["category"])
+    return ranked_rows.join(F.broadcast(sizes), "category").select(
+        "category", F.col("rank").cast("int").alias("rank"), "skill", "offers",
+        (F.col("offers") / F.col("n")).alias("share"),
+    )
+
+
+def salary_by_skill(market: DataFrame) -> DataFrame:
+    """Count, mean, exact median, minimum and maximum salary of the offers holding each skill.
+
+    The exact median is read from a frequency table of (skill, salary)
+    counts: salaries take a bounded set of values, so the table never grows
+    with the number of offers, and a skill held by a third of all offers is
+    combined map-side instead of being gathered into one task.
+    """
+    rows = market.select(F.explode("skills").alias("skill"), "salary_mean")
+    summary = rows.groupBy("skill").agg(
+        F.count(F.lit(1)).alias("offers"), F.avg("salary_mean").alias("mean_salary"),
+        F.min("salary_mean").alias("min_salary"), F.max("salary_mean").alias("max_salary"),
+    )
+    freq = rows.groupBy("skill", "salary_mean").agg(F.count(F.lit(1)).alias("k"))
+    w = Window.partitionBy("skill").orderBy("salary_mean").rowsBetween(Window.unboundedPreceding, 0)
+    cum = freq.withColumn("hi", F.sum("k").over(w)).withColumn("lo", F.col("hi") - F.col("k"))
+    cum = cum.join(summary.select("skill", "offers"), "skill")
+    lower_pos = F.floor((F.col("offers") + 1) / 2)
+    upper_pos = F.floor(F.col("offers") / 2) + 1
+    picks = cum.groupBy("skill").agg(
+        F.max(F.when((F.col("lo") < lower_pos) & (lower_pos <= F.col("hi")), F.col("salary_mean"))).alias("_l"),
+        F.max(F.when((F.col("lo") < upper_pos) & (upper_pos <= F.col("hi")), F.col("salary_mean"))).alias("_u"),
+    )
+    return summary.join(picks, "skill").select(
+        "skill", "offers", "mean_salary", ((F.col("_l") + F.col("_u")) / 2).alias("median_salary"),
+        "min_salary", "max_salary",
+    )

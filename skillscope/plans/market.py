@@ -239,3 +239,97 @@ SELECT r.seniority, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * w AS lower
 FROM rng r CROSS JOIN (SELECT unnest(range(1, 21)) AS bin) g
 LEFT JOIN counted c ON r.seniority IS NOT DISTINCT FROM c.seniority AND g.bin = c.bin
 """
+
+
+def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.category_profile(market_table(spark, data_dir))
+
+
+def profile_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.profile_zscores(ex.category_profile(market_table(spark, data_dir)))
+
+
+def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.profile_distances(ex.category_profile(market_table(spark, data_dir)))
+
+
+def skill_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.skill_correlation(market_table(spark, data_dir))
+
+
+def top_skills_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.top_skills_by_category(market_table(spark, data_dir))
+
+
+def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.salary_by_skill(market_table(spark, data_dir))
+
+
+def one_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide 0/1 view of every offer's tokens, one column per token."""
+    return fe.one_hot(tokens_table(spark, data_dir))
+
+
+_PROFILE_CTES = """
+, cat_sizes AS (
+  SELECT category, count(*) AS n, avg(salary_mean) AS salary_mean, avg(CAST(seniority AS DOUBLE)) AS seniority
+  FROM market GROUP BY category
+), cat_shares AS (
+  SELECT m.category, m.feature, m.k / s.n AS value FROM (
+    SELECT category, feature, count(*) AS k FROM (SELECT category, unnest(skills) AS feature FROM market)
+    GROUP BY 1, 2) m JOIN cat_sizes s ON m.category IS NOT DISTINCT FROM s.category
+), kept AS (
+  SELECT feature FROM cat_shares GROUP BY feature HAVING max(value) >= 0.1
+), profile AS (
+  SELECT category, 'salary_mean' AS feature, salary_mean AS value FROM cat_sizes
+  UNION ALL SELECT category, 'seniority', seniority FROM cat_sizes
+  UNION ALL
+  SELECT c.category, k.feature, coalesce(s.value, 0.0) FROM cat_sizes c CROSS JOIN kept k
+  LEFT JOIN cat_shares s ON c.category IS NOT DISTINCT FROM s.category AND k.feature = s.feature
+)
+"""
+
+CATEGORY_PROFILE_SQL = MARKET_CTES + _PROFILE_CTES + "SELECT * FROM profile"
+PROFILE_ZSCORES_SQL = MARKET_CTES + _PROFILE_CTES + """
+SELECT p.category, p.feature, p.value,
+       CASE WHEN s.sd > 0 THEN (p.value - s.m) / s.sd END AS z
+FROM profile p JOIN (SELECT feature, avg(value) AS m, stddev_samp(value) AS sd FROM profile GROUP BY feature) s
+  ON p.feature = s.feature
+"""
+PROFILE_DISTANCES_SQL = MARKET_CTES + _PROFILE_CTES + """
+, std AS (
+  SELECT p.category, p.feature, (p.value - s.m) / s.sd AS z
+  FROM profile p JOIN (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd FROM profile GROUP BY feature) s
+    ON p.feature = s.feature WHERE s.sd > 0)
+SELECT a.category AS category_a, b.category AS category_b, sqrt(sum((a.z - b.z) * (a.z - b.z))) AS distance
+FROM std a JOIN std b ON a.feature = b.feature AND a.category < b.category GROUP BY 1, 2
+"""
+SKILL_CORRELATION_SQL = MARKET_CTES + """
+, freq AS (SELECT skill, offers FROM skill_counts WHERE offers / (SELECT n FROM totals) >= 0.05)
+, held AS (
+  SELECT m.job_id, m.skill FROM (SELECT job_id, unnest(skills) AS skill FROM market) m
+  WHERE m.skill IN (SELECT skill FROM freq))
+, co AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS c FROM held a JOIN held b ON a.job_id = b.job_id
+         GROUP BY 1, 2)
+SELECT fa.skill AS skill_a, fb.skill AS skill_b,
+  CASE WHEN CAST(fa.offers AS DOUBLE) * (t.n - fa.offers) * fb.offers * (t.n - fb.offers) > 0 THEN
+    (t.n * CAST(coalesce(co.c, 0) AS DOUBLE) - CAST(fa.offers AS DOUBLE) * fb.offers)
+    / sqrt(CAST(fa.offers AS DOUBLE) * (t.n - fa.offers) * fb.offers * (t.n - fb.offers)) END AS r
+FROM freq fa CROSS JOIN freq fb CROSS JOIN totals t
+LEFT JOIN co ON co.skill_a = fa.skill AND co.skill_b = fb.skill
+"""
+TOP_SKILLS_BY_CATEGORY_SQL = MARKET_CTES + """
+SELECT category, CAST(rank AS INTEGER) AS rank, skill, offers, offers / n AS share FROM (
+  SELECT h.category, h.skill, h.offers, s.n,
+         row_number() OVER (PARTITION BY h.category ORDER BY h.offers DESC, h.skill ASC) AS rank
+  FROM (SELECT category, skill, count(*) AS offers FROM (SELECT category, unnest(skills) AS skill FROM market)
+        GROUP BY 1, 2) h
+  JOIN (SELECT category, CAST(count(*) AS DOUBLE) AS n FROM market GROUP BY 1) s
+    ON h.category IS NOT DISTINCT FROM s.category)
+WHERE rank <= 10
+"""
+SALARY_BY_SKILL_SQL = MARKET_CTES + """
+SELECT skill, count(*) AS offers, avg(salary_mean) AS mean_salary, median(salary_mean) AS median_salary,
+       min(salary_mean) AS min_salary, max(salary_mean) AS max_salary
+FROM (SELECT unnest(skills) AS skill, salary_mean FROM market) GROUP BY skill
+"""
