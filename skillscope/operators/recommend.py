@@ -316,3 +316,127 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
     out = rows.withColumn("seq", F.row_number().over(w)).select("profile_id", "seq", "step", "skill", "reach", "gain")
     patterns.unpersist()
     return out
+
+
+# -- salary-backed recommendations -------------------------------------------------------------
+
+def _predict(model, rows: DataFrame) -> DataFrame:
+    """Model prediction for rows holding ``features`` (skills) and ``seniority``."""
+    from skillscope.operators.models import predict
+
+    return predict(model, rows)
+
+
+def expected_salary(profiles: DataFrame, model) -> DataFrame:
+    """Predicted salary of each profile from its level and skills, to 2 places."""
+    rows = profiles.select("profile_id", F.col("skills").alias("features"), F.col("level").alias("seniority"))
+    return _predict(model, rows).select("profile_id", F.round("prediction", 2).alias("expected_salary"))
+
+
+def profile_summary(profiles: DataFrame, vectors: DataFrame, model, buckets: int = 8) -> DataFrame:
+    """Level, skills, starting reach and expected salary of each profile."""
+    r = reach(profiles, vectors, buckets).select("profile_id", "reach")
+    pay = expected_salary(profiles, model)
+    return profiles.select("profile_id", F.col("level").alias("seniority"), "skills").join(
+        r, "profile_id", "left").join(pay, "profile_id", "left").select(
+        "profile_id", "seniority", "skills", "reach", "expected_salary")
+
+
+def with_salary_after(suggestions: DataFrame, profiles: DataFrame, model) -> DataFrame:
+    """Adds the predicted salary with each suggested skill added to the profile."""
+    rows = suggestions.join(profiles.select("profile_id", "level", "skills"), "profile_id").select(
+        "profile_id", "rank", "skill", "reach_after", "gain", "offers_gained",
+        F.array_sort(F.array_union("skills", F.array("skill"))).alias("features"),
+        F.col("level").alias("seniority"),
+    )
+    return _predict(model, rows).select(
+        "profile_id", "rank", "skill", "reach_after", "gain", "offers_gained",
+        F.round("prediction", 2).alias("expected_salary"),
+    )
+
+
+def skill_salary_impact(profiles: DataFrame, vocabulary: Sequence[str], model) -> DataFrame:
+    """Predicted salary of each vocabulary skill held alone, at each profile's level.
+
+    Predictions are made once per (level, skill) -- nine levels times the
+    vocabulary -- and joined back to the profiles by level.
+    """
+    vocab = string_array(sorted(vocabulary))
+    levels = profiles.select(F.col("level").alias("seniority")).distinct()
+    grid = levels.select("seniority", F.explode(vocab).alias("skill"))
+    scored = _predict(model, grid.withColumn("features", F.array("skill"))).select(
+        F.col("seniority").alias("level"), "skill", F.round("prediction", 2).alias("expected_salary"))
+    return profiles.select("profile_id", "level").join(F.broadcast(scored), "level").select(
+        "profile_id", "skill", "expected_salary")
+
+
+def _unit(*cols: Column) -> Column:
+    """A number strictly between 0 and 1 from a hash of the columns."""
+    h = F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double")
+    return (h + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def uniform_bundles(spark: SparkSession, vocabulary: Sequence[str], k: int = 3, n: int = 100,
+                    seed: int = 0) -> DataFrame:
+    """n draws of k distinct vocabulary skills, each k-subset equally likely.
+
+    Each (draw, skill) gets a hashed uniform key; the k smallest keys of a
+    draw form its bundle. Draws are independent and repeat across runs only
+    through the seed.
+    """
+    vocab = string_array(sorted(vocabulary))
+    draws = spark.range(1, n + 1).select(F.col("id").cast("int").alias("draw"))
+    keyed = draws.select("draw", F.explode(vocab).alias("skill")).withColumn(
+        "u", _unit(F.lit(seed), F.col("draw"), F.col("skill")))
+    picked = keyed.groupBy("draw").agg(F.sort_array(F.collect_list(F.struct("u", "skill"))).alias("_s"))
+    return picked.select("draw", F.array_sort(F.transform(F.slice("_s", 1, k), lambda x: x["skill"])).alias(
+        "bundle"))
+
+
+def weighted_bundles(profiles: DataFrame, impact: DataFrame, k: int = 3, n: int = 100, seed: int = 0,
+                     must_have: str = "skills") -> DataFrame:
+    """Distinct k-skill bundles outside a profile's skills, drawn in proportion to salary.
+
+    Weighted sampling without replacement: each (profile, draw, skill) gets
+    key -ln(u) / weight with a hashed uniform u, and the k smallest keys form
+    the draw's bundle (same law as redrawing on repeats). A draw's candidates
+    are bounded by the vocabulary.
+    """
+    cand = impact.where(F.col("expected_salary") > 0).join(
+        profiles.select("profile_id", F.col(must_have).alias("_held")), "profile_id"
+    ).where(~F.array_contains(F.col("_held"), F.col("skill")))
+    draws = cand.select("profile_id", "skill", "expected_salary",
+                        F.explode(F.sequence(F.lit(1), F.lit(n))).alias("draw"))
+    keyed = draws.withColumn(
+        "key", -F.log(_unit(F.lit(seed), F.col("profile_id"), F.col("draw"), F.col("skill")))
+        / F.col("expected_salary"))
+    picked = keyed.groupBy("profile_id", "draw").agg(
+        F.sort_array(F.collect_list(F.struct("key", "skill"))).alias("_s"))
+    bundles = picked.where(F.size("_s") >= k).select(
+        "profile_id", F.array_sort(F.transform(F.slice("_s", 1, k), lambda x: x["skill"])).alias("bundle"),
+        "draw")
+    return bundles.groupBy("profile_id", "bundle").agg(F.min("draw").alias("first_draw"))
+
+
+def rank_bundles(profiles: DataFrame, bundles: DataFrame, vectors: DataFrame, model,
+                 buckets: int = 8) -> DataFrame:
+    """Each profile's skills plus a bundle, scored by predicted salary x reach, best first.
+
+    Every (profile, bundle) becomes a profile of its own, so reach is scored
+    by the same join as for real profiles.
+    """
+    extended = bundles.join(profiles, "profile_id").select(
+        F.xxhash64("profile_id", "bundle").alias("bundle_key"), "profile_id", "bundle", "level", "segs",
+        F.array_sort(F.array_union("skills", "bundle")).alias("skills"),
+    ).persist()
+    as_profiles = extended.select(F.col("bundle_key").alias("profile_id"), "level", "skills", "segs")
+    r = reach(as_profiles, vectors, buckets).select(F.col("profile_id").alias("bundle_key"), "reach")
+    pay = expected_salary(as_profiles, model).select(F.col("profile_id").alias("bundle_key"), "expected_salary")
+    scored = extended.join(r, "bundle_key").join(pay, "bundle_key").withColumn(
+        "value_potential", F.col("expected_salary") * F.col("reach"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("profile_id").orderBy(F.col("value_potential").desc_nulls_last(),
+                                                 F.array_join("bundle", ",").asc())
+    return scored.withColumn("rank", F.row_number().over(w)).select(
+        "profile_id", "rank", "bundle", "expected_salary", "reach", "value_potential")
