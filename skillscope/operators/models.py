@@ -64,8 +64,9 @@ def regressor(kind: str, **overrides):
     """A regressor of one family reading ``vec`` and predicting ``prediction``."""
     common = dict(featuresCol="vec", labelCol=LABEL, predictionCol="prediction")
     if kind == "linear":
-        return LinearRegression(solver="normal", regParam=0.0, fitIntercept=True, standardization=False,
-                                **common, **overrides)
+        params = dict(solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                      standardization=False)
+        return LinearRegression(**common, **{**params, **overrides})
     if kind == "tree":
         return DecisionTreeRegressor(**common, **{**TREE_PARAMS, **overrides})
     if kind == "forest":

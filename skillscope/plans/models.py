@@ -226,3 +226,128 @@ def batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("profile_id", "reach").join(best, "profile_id", "left").join(
         lengths, "profile_id", "left").select(
         "profile_id", "reach", "best_skill", "best_reach", F.coalesce("n", F.lit(0)).alias("path_length"))
+
+
+# -- training run, holdout replay, screening and tuning ----------------------------------------
+
+def _evaluate(predictions: DataFrame) -> float:
+    row = md.regression_metrics(predictions.withColumn("model", F.lit("m"))).first()
+    return float(row["r2"]) if row["r2"] is not None else float("nan")
+
+
+def train_salary_model(spark: SparkSession, data_dir: str, depths=(15, 30)) -> dict:
+    """The whole modelling run on the training split, with its state written to the store.
+
+    Split by offer id; range trim and three-sigma bounds fitted on train
+    only; features chosen on train; a forest tuned on the validation split
+    over ``depths`` and refitted on train plus validation. Bounds, feature
+    list and model are saved for later replay.
+    """
+    from skillscope.operators import features as fe
+
+    store = TableStore.for_source(spark, data_dir)
+    feats = mp.features_table(spark, data_dir)
+    split = fe.group_split(feats)
+    labelled = feats.join(split, "job_id").checkpoint()
+    train = fe.salary_range_trim(labelled.where(F.col("split") == "train"))
+    bounds = store.replace("training/bounds", fe.salary_bounds(train))
+    train = fe.trim_by_bounds(train, bounds).checkpoint()
+    selected = store.replace("training/features", ex.select_k_best(train))
+    vocab = sorted(r["feature"] for r in selected.collect() if r["feature"] != ex.SENIORITY_FEATURE)
+    valid = fe.trim_by_bounds(fe.salary_range_trim(labelled.where(F.col("split") == "validation")), bounds)
+    train_v = train.withColumn("features", F.col("skills"))
+    valid_v = valid.withColumn("features", F.col("skills"))
+    scores = []
+    for depth in depths:
+        model = md.fit_salary_model(train_v, vocab, "forest", maxDepth=depth)
+        scores.append((depth, _evaluate(md.predict(model, valid_v))))
+    best_depth, best_r2 = max(scores, key=lambda t: (t[1], -t[0]))
+    final = md.fit_salary_model(train_v.unionByName(valid_v), vocab, "forest", maxDepth=best_depth)
+    final.write().overwrite().save(store.location("training/model"))
+    return {"vocabulary": vocab, "bounds": bounds, "model": final, "labelled": labelled,
+            "best_depth": best_depth, "validation_r2": best_r2, "train_rows": train.count(),
+            "scores": scores}
+
+
+def salary_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = train_salary_model(spark, data_dir)
+    rows = [("train_rows", float(state["train_rows"])), ("features", float(len(state["vocabulary"]) + 1)),
+            ("best_max_depth", float(state["best_depth"])), ("validation_r2", state["validation_r2"])]
+    rows += [(f"validation_r2_depth_{d}", r) for d, r in state["scores"]]
+    return spark.createDataFrame(rows, "item string, value double")
+
+
+def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays the training state on the test split: actual and predicted salary per offer."""
+    from skillscope.operators import features as fe
+
+    state = train_salary_model(spark, data_dir)
+    test = state["labelled"].where(F.col("split") == "test")
+    test = fe.trim_by_bounds(fe.salary_range_trim(test), state["bounds"]).withColumn("features", F.col("skills"))
+    return md.predict(state["model"], test).select(
+        "job_id", F.col("salary_mean").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+SCREEN_MODELS = {
+    "linear": ("linear", {}),
+    "tree": ("tree", {"maxDepth": 10}),
+    "forest": ("forest", {"numTrees": 20, "maxDepth": 10}),
+    "boosting": ("boosting", {"maxIter": 20, "maxDepth": 5, "minInstancesPerNode": 5}),
+}
+
+
+def _datasets(m: Market) -> dict[str, DataFrame]:
+    """Selected features, Kaiser-rule components and 20 components, as ``vec`` columns."""
+    from pyspark.ml.feature import PCA
+
+    base, n = md.standardised(m.offers.select("job_id", F.col("skills").alias("features"), "seniority",
+                                              "salary_mean"), m.vocabulary)
+    base = base.select("job_id", "salary_mean", F.col("zvec").alias("z")).cache()
+    spectrum, _, _, _ = md.pca_spectrum(m.offers.withColumn("features", F.col("skills")), m.vocabulary)
+    kaiser = max(1, spectrum.where("kaiser").count())
+    out = {"selected": base.withColumnRenamed("z", "vec")}
+    for name, k in (("kaiser", kaiser), ("pca20", 20)):
+        k = min(k, len(m.vocabulary) + 1)
+        model = PCA(k=k, inputCol="z", outputCol="vec").fit(base)
+        out[name] = model.transform(base).drop("z")
+    return out
+
+
+def _cv_r2(data: DataFrame, kind: str, params: dict, folds: int) -> float:
+    data = data.withColumn("fold", F.pmod(F.xxhash64("job_id"), F.lit(folds))).cache()
+    r2s = []
+    for f in range(folds):
+        fit = md.regressor(kind, **params).fit(data.where(F.col("fold") != f))
+        r2s.append(_evaluate(fit.transform(data.where(F.col("fold") == f))))
+    data.unpersist()
+    return float(np.mean(r2s))
+
+
+def model_screening(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Mean cross-validated R-squared of each model family on three inputs."""
+    m = Market(spark, data_dir)
+    rows = []
+    for dname, data in _datasets(m).items():
+        for mname, (kind, params) in SCREEN_MODELS.items():
+            rows.append((dname, mname, _cv_r2(data, kind, params, folds)))
+    return spark.createDataFrame(rows, "dataset string, model string, mean_r2 double")
+
+
+TUNING_GRIDS = {
+    "elastic_net": ("linear", [{"regParam": r, "elasticNetParam": e, "solver": "auto"}
+                               for r in (0.1, 1.0) for e in (0.5, 1.0)]),
+    "forest": ("forest", [{"numTrees": 50, "maxDepth": d} for d in (10, 20)]),
+    "boosting": ("boosting", [{"maxIter": 30, "maxDepth": d, "stepSize": 0.1} for d in (3, 6)]),
+}
+
+
+def model_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Best parameters and cross-validated R-squared per model family over its grid."""
+    m = Market(spark, data_dir)
+    data = md.vectorise(m.vectors, m.vocabulary).select("job_id", "vec", "salary_mean")
+    rows = []
+    for family, (kind, grid) in TUNING_GRIDS.items():
+        scored_grid = [(params, _cv_r2(data, kind, params, folds)) for params in grid]
+        params, r2 = max(scored_grid, key=lambda t: t[1])
+        rows.append((family, {k: str(v) for k, v in params.items()}, r2))
+    return spark.createDataFrame(rows, "model string, params map<string,string>, cv_r2 double")
