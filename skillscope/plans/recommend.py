@@ -7,6 +7,7 @@ map) are the only values brought to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ class Market:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.offers = mp.market_table(spark, data_dir)
+        # One row per market offer, read by every later step of a job: kept
+        # in memory (spilling to disk) so the cleaning plan runs once per job.
+        self.offers = mp.market_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.vocabulary = mp.vocabulary(spark, data_dir, self.offers)
         seg_rows = read_table(spark, data_dir, "segment_map", ["segment"]).distinct().collect()
         self.segments = sorted(r["segment"] for r in seg_rows if r["segment"] is not None)

@@ -179,3 +179,39 @@ def offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return category_segments(offers_table(spark, data_dir), read_table(spark, data_dir, "segment_map"))
 
+
+
+def schema_widening_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier half of the offers, then append the later half with skill indicators.
+
+    The later offers carry one TINYINT column per canonical skill they hold
+    (1 or 0); the stored table gains those columns on append, and the earlier
+    rows read NULL in them. Each call writes a fresh table under the store.
+    """
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from skillscope.sources.store import append_widening
+
+    store = TableStore.for_source(spark, data_dir)
+    path = store.location(f"widened_offers/run-{uuid.uuid4().hex[:12]}")
+    offers = _job_offers(spark, data_dir).select("job_id", "job_link", "collect_date", "job_title",
+                                                 "salary_low", "salary_high")
+    cutoff = offers.agg(F.percentile_approx("collect_date", 0.5).alias("d")).first()["d"]
+    older = offers.where(F.col("collect_date") < F.lit(cutoff))
+    newer = offers.where(~(F.col("collect_date") < F.lit(cutoff)) | F.col("collect_date").isNull())
+    older.write.parquet(path)
+    facts = facts_table(spark, data_dir).select("job_link", F.upper("skill_agr").alias("skill")).distinct()
+    skills = sorted(r["skill"] for r in facts.select("skill").distinct().collect() if r["skill"])
+    names: dict[str, str] = {}
+    for s in skills:
+        name = "has_" + "".join(ch if ch.isalnum() else "_" for ch in s.lower())
+        while name in names.values():
+            name += "_"
+        names[s] = name
+    wide = facts.groupBy("job_link").pivot("skill", skills).agg(F.lit(1))
+    wide = wide.select("job_link", *[F.col(f"`{s}`").alias(names[s]) for s in skills])
+    cols = sorted(set(names.values()))
+    batch = newer.join(wide, "job_link", "left").fillna(0, subset=cols)
+    return append_widening(spark, path, batch, cols)

@@ -112,3 +112,15 @@ class TableStore:
         if not fs.exists(p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
+
+
+def append_widening(spark: SparkSession, path: str, batch: DataFrame, indicators: list[str]) -> DataFrame:
+    """Append ``batch`` to the Parquet table at ``path``, adding missing indicator columns.
+
+    Indicator columns the stored files lack are written as TINYINT by the new
+    files only; reading with schema merging gives older rows NULL there, so
+    no stored file is rewritten.
+    """
+    typed = batch.select(*[c if c not in indicators else F.col(c).cast("tinyint").alias(c) for c in batch.columns])
+    typed.write.mode("append").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)
