@@ -207,13 +207,17 @@ def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFram
 
 
 def skill_flips(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """Per profile and unheld skill: eligible offers that adding the skill makes fit.
+    """Per profile and unheld skill: eligible offers that adding the skill makes fit."""
+    return flips_from_pairs(profiles, pair_matches(profiles, patterns, buckets), patterns)
+
+
+def flips_from_pairs(profiles: DataFrame, pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Flips from matched pairs (m >= 1) plus single-skill offers (m = 0).
 
     Near-miss pairs (n - 2m is 0 or 1) are a small share of all pairs; only
     they meet the pattern features again, by pattern id, and skills already
     held are removed by an anti-join on (profile, skill).
     """
-    pairs = pair_matches(profiles, patterns, buckets)
     near = pairs.where((F.col("n") - 2 * F.col("m")).isin(0, 1)).select("profile_id", "pattern_id", "weight")
     feats = patterns.select("pattern_id", F.explode("features").alias("skill"))
     near_skills = near.join(feats, "pattern_id").select("profile_id", "skill", "weight")
@@ -235,6 +239,22 @@ def skill_flips(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> D
     )
 
 
+def added_skill_pairs(picks: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
+    """(profile, pattern) pairs whose match count rises by one when ``pick`` is added.
+
+    Same (skill, bucket) join and eligibility rule as ``pair_matches``, for
+    one skill per profile.
+    """
+    p = picks.select("profile_id", "level", "segs", F.col("pick").alias("skill"))
+    p = p.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    o = pattern_skills(patterns).withColumn("bucket", F.pmod(F.col("pattern_id"), F.lit(buckets)).cast("int"))
+    joined = p.join(o, ["skill", "bucket"]).where(
+        (F.col("seniority") <= F.col("level"))
+        & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
+    )
+    return joined.select("profile_id", "pattern_id", F.lit(1).cast("bigint").alias("m"), "n", "weight")
+
+
 def next_skill(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFrame:
     """Every skill whose addition raises a profile's reach, best first.
 
@@ -283,8 +303,12 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
              .alias("gain"))
     added: list[DataFrame] = []
     state = start.where(F.col("market_size") > 0)
+    # Matched pairs that do not fit yet; a fitting pair keeps fitting as skills
+    # are added, so it leaves the table. Each step adds one to m for the pairs
+    # whose pattern holds the picked skill, instead of re-matching every skill.
+    open_pairs = pair_matches(state, patterns, buckets).where(2 * F.col("m") <= F.col("n")).checkpoint()
     for step in range(1, steps + 1):
-        flips = skill_flips(state, patterns, buckets).where(F.col("offers_gained") > 0)
+        flips = flips_from_pairs(state, open_pairs, patterns).where(F.col("offers_gained") > 0)
         best = flips.groupBy("profile_id").agg(
             F.min_by(F.col("skill"), F.struct(-F.col("offers_gained"), F.col("skill"))).alias("best"),
             F.max("offers_gained").alias("best_gain"),
@@ -305,8 +329,17 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
             (F.col("gained") / F.col("market_size")).alias("gain"),
         ))
         state = nxt.select("profile_id", "level", "segs", "skills", "market_size", "fits")
-        if state.isEmpty():
+        if state.isEmpty() or step == steps:
             break
+        grown = added_skill_pairs(nxt, patterns, buckets)
+        kept = open_pairs.join(nxt.select("profile_id"), "profile_id", "left_semi")
+        open_pairs = (
+            kept.unionByName(grown)
+            .groupBy("profile_id", "pattern_id")
+            .agg(F.sum("m").alias("m"), F.first("n").alias("n"), F.first("weight").alias("weight"))
+            .where(2 * F.col("m") <= F.col("n"))
+            .checkpoint()
+        )
     rows = first
     for part in added:
         rows = rows.unionByName(part)
