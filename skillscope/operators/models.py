@@ -52,12 +52,16 @@ def vectorise(df: DataFrame, vocabulary: Sequence[str], skills: str = "features"
 
 
 # Presets of the model families; every parameter is set, so nothing falls back
-# to a library default. Depth is capped at 30, MLlib's limit.
+# to a library default. Depth is capped at 30, MLlib's limit. Deep trees keep
+# each row's node id cached (checkpointed every 10 levels) and split more
+# nodes per pass over the data.
 FOREST_PARAMS = dict(numTrees=100, maxDepth=30, featureSubsetStrategy="26", minInstancesPerNode=2,
-                     bootstrap=False, seed=42, maxBins=32)
+                     bootstrap=False, seed=42, maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024,
+                     checkpointInterval=10)
 BOOSTING_PARAMS = dict(maxIter=1200, maxDepth=13, stepSize=0.05, minInstancesPerNode=50,
                        featureSubsetStrategy="14", seed=42, maxBins=32, checkpointInterval=20)
-TREE_PARAMS = dict(maxDepth=30, minInstancesPerNode=1, seed=42, maxBins=32)
+TREE_PARAMS = dict(maxDepth=30, minInstancesPerNode=1, seed=42, maxBins=32, cacheNodeIds=True,
+                   maxMemoryInMB=1024, checkpointInterval=10)
 
 
 def regressor(kind: str, **overrides):
