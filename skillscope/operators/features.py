@@ -162,4 +162,8 @@ def one_hot(tokens: DataFrame, vocabulary: Sequence[str] | None = None) -> DataF
     if vocabulary is None:
         vocabulary = [r["_col"] for r in named.select("_col").distinct().orderBy("_col").collect()]
     wide = named.groupBy("job_id", "salary_mean").pivot("_col", list(vocabulary)).agg(F.lit(1))
-    return wide.fillna(0, subset=list(vocabulary))
+    quoted = {v: "`" + v.replace("`", "``") + "`" for v in vocabulary}
+    return wide.select(
+        "job_id", "salary_mean",
+        *[F.coalesce(F.col(quoted[v]), F.lit(0)).cast("tinyint").alias(v) for v in vocabulary],
+    )
