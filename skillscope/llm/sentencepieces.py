@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 PAIRS_KEPT = 1_000_000
 ROWS_PER_BATCH = 512
 
@@ -58,12 +58,13 @@ class Codec:
             for i, name in enumerate(self.names)
         ]
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if piece.strip(SPACE) or len(piece) == 1:
+        for piece in self.ids:  # single characters match anyway, and would widen the root
+            if piece.strip(SPACE) and len(piece) > 1:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.units = re.compile(self._unit_pattern())
 
     def _unit_pattern(self) -> str:
@@ -156,34 +157,39 @@ class Codec:
             return [self.ids[piece]]
         return [self.byte_ids.get(b, self.unknown) for b in piece.encode("utf-8", "replace")]
 
-    def _unit(self, unit: str) -> tuple[int, ...]:
+    def _unit(self, unit: str) -> list[int]:
         body = unit.lstrip(SPACE)
         spaces = len(unit) - len(body)
         if not body:
-            return tuple(self._spaces(spaces))
+            return self._spaces(spaces)
         pieces = self.search(SPACE + body if spaces else body)
         if spaces and pieces[0] == SPACE:
             pieces = pieces[1:]
         elif spaces:
             spaces -= 1
-        return tuple(self._spaces(spaces) + [i for piece in pieces for i in self._piece(piece)])
+        return self._spaces(spaces) + [i for piece in pieces for i in self._piece(piece)]
 
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a text without control ids; null and empty texts have none."""
-        found: list[int] = []
+    def packed(self, text: str | None) -> bytes:
+        """Ids of a text as 32-bit integers; null and empty texts have none."""
         if not text:
-            return found
-        words = self.words
-        for unit in self.units.findall(SPACE + text.replace(" ", SPACE)):
-            ids = words.get(unit)
-            if ids is None:
-                ids = self._unit(unit)
-                if len(unit) <= 40:
-                    if len(words) >= WORDS_KEPT:
-                        words.clear()
-                    words[unit] = ids
-            found += ids
-        return found
+            return b""
+        units = self.units.findall(SPACE + text.replace(" ", SPACE))
+        found = list(map(self.words.get, units))
+        if None in found:
+            for at, ids in enumerate(found):
+                if ids is None:
+                    unit = units[at]
+                    ids = self.words.get(unit) or self.earlier.get(unit) or array("i", self._unit(unit)).tobytes()
+                    found[at] = ids
+                    if len(unit) <= 40:
+                        self.words[unit] = ids
+            if len(self.words) > WORDS_KEPT:  # words in use move on to the new table
+                self.earlier, self.words = self.words, {}
+        return b"".join(found)
+
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of a text without control ids."""
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids: control ids vanish, byte ids join to characters."""
@@ -246,7 +252,7 @@ def encode_texts(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "
                 batch = whole.slice(start, ROWS_PER_BATCH)
                 flat, offsets = array("i"), array("i", [0])
                 for value in batch.column(1):
-                    flat.extend(coder.encode(value.as_py()))
+                    flat.frombytes(coder.packed(value.as_py()))
                     if end_id:
                         flat.append(coder.eos)
                     offsets.append(len(flat))
@@ -266,7 +272,9 @@ def decode_ids(df: DataFrame, model: bytes, key: str = "doc_id", ids: str = "ids
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(start, ROWS_PER_BATCH)
-                texts = [coder.decode(value.as_py() or []) for value in batch.column(1)]
+                lists = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
+                flat, ends = lists.flatten().to_numpy().tolist(), lists.value_lengths().to_numpy().cumsum().tolist()
+                texts = [coder.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
                 columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "decoded"])
 

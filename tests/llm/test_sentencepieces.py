@@ -54,3 +54,5 @@ def test_tables(spark, library):
     assert sorted((str(r.doc_id), r.ids) for r in got) == want
     assert all(r.decoded == library.decode(r.ids) for r in got)
     assert encode_texts(docs.limit(0), model).count() == 0
+    ids = spark.createDataFrame([(1, None), (2, []), (3, [2]), (4, [1, 415])], "doc_id long, ids array<int>")
+    assert [r.decoded for r in decode_ids(ids, model).orderBy("doc_id").collect()] == ["", "", "", library.decode([1, 415])]
