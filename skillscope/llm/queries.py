@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import mixing, quality, sentencepieces
+from skillscope.llm import main_text, mixing, quality, sentencepieces, toxicity, vector_dedup, vector_search
 from skillscope.llm.storage import read_table
 
 
@@ -57,3 +57,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document, and whether it is toxic."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where("doc_id is not null")
+    marks = labels.groupBy("doc_id").agg((F.avg("toxic") >= 0.5).cast("int").alias("grade"))
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs.select("doc_id", "text").join(marks, "doc_id")))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings of one label."""
+    return vector_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return vector_search.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = main_text.extract_main_text(read_table(spark, folder, "pages"), out="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
