@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("script style head title noscript template svg math iframe object select textarea button audio video canvas".split())
+SILENT = {"script", "style"}  # without text of their own; a block goes on after them
+HIDDEN = set("head title noscript template svg math iframe object select textarea button audio video canvas".split())
 # Tags that an opening tag of the named kind closes if they are still open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAME = re.compile(r"[a-z]+")
@@ -60,6 +61,9 @@ class _Reader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in SILENT:
+            self.hidden += 1
+            return
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -88,6 +92,9 @@ class _Reader(HTMLParser):
         self.hidden -= tag in HIDDEN and self.hidden > 0
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in SILENT:
+            self.hidden = max(0, self.hidden - 1)
+            return
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in INLINE or tag in VOID:

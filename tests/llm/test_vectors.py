@@ -51,8 +51,8 @@ def test_search_finds_neighbours(spark):
         cosines = (all_rows @ good[query]) / np.linalg.norm(all_rows, axis=1) / np.linalg.norm(good[query])
         near.sort()
         assert [n[0] for n in near] == [1, 2, 3, 4, 5]
-        assert all(abs(cosines[i] - s) < 1e-12 for _, i, s in near)
-        cosines[query] = -2
+        assert all(abs(cosines[np.searchsorted(ids, i)] - s) < 1e-12 for _, i, s in near)
+        cosines[np.searchsorted(ids, query)] = -2
         hits += sum(s >= np.sort(cosines)[-5] - 1e-12 for _, _, s in near)
         total += 5
     assert hits / total >= 0.95
