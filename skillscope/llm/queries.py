@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import main_text, mixing, quality, sentencepieces, toxicity, vector_dedup, vector_search
+from skillscope.llm import main_text, mixing, quality, repeats, sentencepieces, shingle_join, toxicity, vector_dedup, vector_search
 from skillscope.llm.storage import read_table
 
 
@@ -81,3 +81,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = main_text.extract_main_text(read_table(spark, folder, "pages"), out="text")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80% of their five-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document earlier documents hold, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -23,7 +23,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.llm.hashing import Substrings, pack, text_groups, unpack
@@ -200,7 +200,9 @@ def _remove(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
 
 
 def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``text``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (spans of bytes) per document.
+    """``key``, ``row``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (spans of bytes) per document.
+
+    ``row`` is ``row_number_of`` the input row.
 
     Documents come in order of an integer key; the first to hold a passage keeps it.
     Passages within one document, or shared by rows with one key, are not repeats.
@@ -210,7 +212,7 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     docs = df.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    docs = docs.withColumn("row", F.shiftrightunsigned(F.xxhash64("doc", "text"), 1))
+    docs = docs.withColumn("row", row_number_of("doc", "text"))
     named = docs.where("doc is not null")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Segments take about as many bytes as the text they come from.
@@ -227,8 +229,29 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
         _remove, "doc long, row long, kept binary, n_bytes long, removed array<struct<start:long,end:long>>"
     )
     nameless = docs.where("doc is null").dropDuplicates(["row"]).select(
-        "doc", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("kept"),
+        "doc", "row", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("kept"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.array().cast("array<struct<start:long,end:long>>").alias("removed"),
     )
-    return cleaned.drop("row").union(nameless).withColumnRenamed("doc", key)
+    return cleaned.union(nameless).withColumnRenamed("doc", key)
+
+
+def row_number_of(key: str, text: str) -> Column:
+    """A number that rows of equal key and text share, and no others."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(key).cast("long"), F.col(text).cast("string")), 1)
+
+
+def without_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Distinct rows of ``df`` with repeated passages taken out of ``text``; wholly repeated texts go.
+
+    Bytes of a character that a passage's edge cuts through are left out.
+    """
+
+    @F.pandas_udf("string")
+    def read(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+    done = remove_repeats(df, length, key, text).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
+    rest = done.select(F.col("row").alias("_row"), read("kept").alias("_kept"))
+    rows = df.dropDuplicates().withColumn("_row", row_number_of(key, text)).join(rest, "_row")
+    return rows.select(*[F.col("_kept").alias(c) if c == text else rows[c] for c in df.columns])

@@ -3,7 +3,7 @@
 import random
 
 from skillscope.llm import repeats
-from skillscope.llm.repeats import remove_repeats
+from skillscope.llm.repeats import remove_repeats, without_repeats
 
 
 def _brute(rows, length):
@@ -44,3 +44,4 @@ def test_missing_keys_and_empty_table(spark):
     df = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((str(r.doc_id), len(r.kept)) for r in remove_repeats(df).collect()) == [("1", len(text)), ("2", 0), ("None", len(text))]
     assert remove_repeats(df.limit(0)).count() == 0
+    assert sorted(str(r.doc_id) for r in without_repeats(df).collect()) == ["1", "None"]

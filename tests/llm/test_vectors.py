@@ -39,7 +39,7 @@ def test_search_finds_neighbours(spark):
     rows = _rows(2000)
     df = spark.createDataFrame(rows, SCHEMA)
     found = search(df, F.col("vec_id") % 20 == 0, list_rows=100, chunk_rows=50).collect()
-    good = {r[0]: np.array(r[1]) for r in rows if r[0] < 2000 or r[0] == 2020}
+    good = {r[0]: np.array(r[1], np.float32).astype(float) for r in rows if r[0] < 2000 or r[0] == 2020}
     ids = np.array(sorted(good))
     all_rows = np.array([good[i] for i in ids])
     hits = total = 0
