@@ -25,25 +25,20 @@ Rule = tuple[tuple[str, bool, float], ...]  # (statistic, is above, threshold),
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text by name; an empty or null text has zeros.
+    """Statistics of a whole text by name; a null text counts as empty.
 
     Shares do not depend on the length of a text, so long and short documents of
     one kind look alike.
     """
     whole = F.coalesce(text, F.lit(""))
-    words = F.split(F.trim(whole), r"\s+")
-    chars = F.greatest(F.length(whole), F.lit(1)).cast("double")
-    count = F.size(words).cast("double")
-    kept = lambda pattern: F.length(F.regexp_replace(whole, pattern, ""))
+    words = F.split(whole, " ")
+    count, chars = F.size(words).cast("double"), F.length(whole).cast("double")
+    share = lambda pattern: F.length(F.regexp_replace(whole, pattern, "")) / F.greatest(chars, F.lit(1.0))
     return {
-        "letters": kept(r"[^\p{L}]+") / chars,
-        "capitals": kept(r"[^\p{Lu}]+") / chars,
-        "digits": kept(r"[^0-9]+") / chars,
-        "symbols": kept(r"[\p{L}\p{N}\s.,;:'\"()?-]+") / chars,
-        "word_length": F.when(F.length(whole) == 0, 0.0).otherwise(chars / count),
-        "repetition": F.when(F.length(whole) == 0, 0.0).otherwise(
-            F.log1p(count) / F.log1p(F.size(F.array_distinct(words)).cast("double"))
-        ),
+        "capitals": share(r"[^\p{Lu}]+"),
+        "symbols": share(r"[\p{L}\p{N}\s.,;:'\"()?-]+"),
+        "word_length": chars / count,
+        "repetition": F.log1p(count) / F.log1p(F.size(F.array_distinct(words)).cast("double")),
     }
 
 
@@ -88,7 +83,7 @@ def fit_rules(
     labelled: DataFrame,
     text: str = "text",
     label: str = "label",
-    max_rows: int = 20_000,
+    max_rows: int = 8_000,
     trees: int = 20,
     depth: int = 3,
     penalty: float = 0.002,

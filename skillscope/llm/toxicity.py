@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]{3,}")
-STEM = 5
+STEMS = (4, 5)
 
 
 def terms(text: str | None) -> Counter:
     """Counts of the words of a whole text and of their stems (marked ``*``)."""
     words = Counter(WORDS.findall((text or "").lower()))
     for word, count in list(words.items()):
-        if len(word) >= STEM:
-            words[word[:STEM] + "*"] += count
+        for length in STEMS:
+            if len(word) >= length:
+                words[word[:length] + "*"] += count
     return words
 
 
