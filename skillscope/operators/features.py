@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import seniority_level
 
 
 def salary_tokens(long: DataFrame) -> DataFrame:
-    """Distinct (offer, kind, token) rows with the unrounded salary midpoint.
+    """One row per (offer, kind, token) with the highest unrounded salary midpoint.
+
+    An offer id can stand under two links with two salaries; the higher one counts.
 
     The kind keeps a skill named like a category (TESTING) apart from it.
     """
@@ -31,7 +33,7 @@ def salary_tokens(long: DataFrame) -> DataFrame:
             F.struct(F.lit("category").alias("kind"), F.upper("job_category").alias("token")),
         ).alias("_t"),
     ).select("job_id", "salary_mean", F.inline("_t"))
-    return tokens.select("job_id", "kind", "token", "salary_mean").distinct()
+    return tokens.groupBy("job_id", "kind", "token").agg(F.max("salary_mean").alias("salary_mean"))
 
 
 def token_penetration(tokens: DataFrame, cutoff: float = 0.0) -> DataFrame:
@@ -158,7 +160,8 @@ def one_hot(tokens: DataFrame, vocabulary: Sequence[str] | None = None) -> DataF
     name stay apart. The pivot values are passed in, or read once as the
     bounded set of distinct tokens, so Spark does not sample them itself.
     """
-    named = tokens.select("job_id", "salary_mean", F.concat_ws(":", "kind", "token").alias("_col"))
+    salary = F.max("salary_mean").over(Window.partitionBy("job_id")).alias("salary_mean")
+    named = tokens.select("job_id", salary, F.concat_ws(":", "kind", "token").alias("_col"))
     if vocabulary is None:
         vocabulary = [r["_col"] for r in named.select("_col").distinct().orderBy("_col").collect()]
     wide = named.groupBy("job_id", "salary_mean").pivot("_col", list(vocabulary)).agg(F.lit(1))

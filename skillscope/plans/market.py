@@ -15,6 +15,7 @@ from skillscope.operators import explore as ex
 from skillscope.operators import features as fe
 from skillscope.operators.warehouse import SENIORITY_LABEL_SQL, WAREHOUSE_CTES
 from skillscope.plans import warehouse as wp
+from skillscope.sources.store import TableStore
 from skillscope.sources.tables import read_table
 
 
@@ -59,7 +60,8 @@ def token_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features_table(spark, data_dir)
+    """The modelling rows, stored as table ``offer_features``."""
+    return TableStore.for_source(spark, data_dir).replace("offer_features", features_table(spark, data_dir))
 
 
 def salary_range_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def salary_range_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.salary_bounds(trimmed_table(spark, data_dir))
+    """Salary bounds per level, stored as table ``salary_bounds`` for scoring later offers."""
+    return TableStore.for_source(spark, data_dir).replace("salary_bounds", fe.salary_bounds(trimmed_table(spark, data_dir)))
 
 
 def seniority_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,8 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selected_features(spark, data_dir)
+    """The selected features, stored as table ``selected_features`` for scoring later offers."""
+    return TableStore.for_source(spark, data_dir).replace("selected_features", selected_features(spark, data_dir))
 
 
 def frequent_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +136,12 @@ MARKET_CTES = WAREHOUSE_CTES + f"""
     AND o.salary_low <= o.salary_high AND f.skill_agr NOT IN ('SPEC', 'OTHER', 'NONE', 'FRENCH')
     AND NOT starts_with(f.skill_agr, 'LANG')
 ), tokens AS (
-  SELECT DISTINCT job_id, kind, token, salary_mean FROM (
+  SELECT job_id, kind, token, max(salary_mean) AS salary_mean FROM (
     SELECT job_id, 'skill' AS kind, upper(skill_agr) AS token, (salary_low + salary_high) / 2 AS salary_mean
     FROM long_rows
     UNION ALL SELECT job_id, 'seniority', upper(seniority_label), (salary_low + salary_high) / 2 FROM long_rows
     UNION ALL SELECT job_id, 'category', upper(job_category), (salary_low + salary_high) / 2 FROM long_rows)
+  GROUP BY job_id, kind, token
 ), features AS (
   SELECT t.job_id, t.skills, t.seniority, t.category, s.segment, t.salary_mean FROM (
     SELECT job_id, list_sort(list(DISTINCT token) FILTER (WHERE kind = 'skill')) AS skills,

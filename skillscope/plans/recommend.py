@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators import recommend as rc
 from skillscope.plans import market as mp
+from skillscope.sources.store import TableStore
 from skillscope.sources.tables import read_table
 
 
@@ -45,7 +46,9 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Market(spark, data_dir).rejected_profiles()
+    """Rejected profiles with their reason, stored as table ``rejected_profiles``."""
+    rejected = Market(spark, data_dir).rejected_profiles()
+    return TableStore.for_source(spark, data_dir).replace("rejected_profiles", rejected)
 
 
 def market_scope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces shuffles at
@@ -56,17 +53,9 @@ def output_root(spark: SparkSession) -> str:
     """Root of the tables a job writes.
 
     ``spark.skillscope.warehouse`` overrides it; otherwise the tables go into a
-    ``warehouse`` folder beside the checkpoints.
+    ``warehouse`` folder beside the checkpoints. Spark keeps each session's
+    checkpoints in a sub-folder of its own; the tables lie above it, where the
+    next session finds them.
     """
     root = spark.conf.get("spark.skillscope.warehouse", None)
-    return (root or checkpoint_root(spark) + "/warehouse").rstrip("/")
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the output root."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table."""
-    return os.path.join(output_root(spark), name)
+    return (root or checkpoint_root(spark).rpartition("/")[0] + "/warehouse").rstrip("/")

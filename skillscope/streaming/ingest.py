@@ -1,71 +1,61 @@
 """Structured Streaming jobs: idempotent link inserts and upserted offer pages.
 
-Both read a table folder as a file stream and write through ``foreachBatch``
-into a keyed sink table that is partitioned by a hash bucket of its key.
-Each micro-batch is merged only into the buckets it touches (dynamic
-partition overwrite), so a batch rewrites the part of the sink its keys live
-in, not the whole table. The stream's checkpoint records which files were
-read, so a restart resumes where it stopped, and the merge rules (first
-arrival wins for links; latest fetch wins for offers) make a replayed batch
-change nothing.
+Both read a table, one file or a folder of part files, as a file stream and
+write through ``foreachBatch`` into a keyed sink. A batch only adds files under
+its own number; readers pick the winning row of each key, so a crash or a
+replayed batch can neither lose a stored row nor count one twice. The stream's
+checkpoint records which files were read, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skillscope.operators import extract as ex
+from skillscope.sources.tables import SCHEMAS, table_location
 
-BUCKETS = 64
+def file_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder as a stream, with each row's file and position for ordering.
 
-
-def file_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """A table of the folder as a stream, with each row's file and position for ordering."""
+    A table is a folder of part files or one file; file streams watch folders only,
+    so a single file is picked out of its parent folder by name.
+    """
+    location = table_location(data_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not files.getFileStatus(place).isDirectory():
+        reader, location = reader.option("pathGlobFilter", f"{name}.parquet"), data_dir
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        reader.parquet(location)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     )
 
 
-def _bucket(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+class KeyedSink:
+    """A Parquet table that grows batch by batch and is read as one row per key."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, first: list[Column]):
+        self.spark, self.path, self.key, self.first = spark, path, key, first
+        self.schema = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
 
-class KeyedSink:
-    """A Parquet table partitioned by a hash bucket of its key, merged batch by batch."""
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.first))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's own winners; a replay stores equal rows again, which changes no answer."""
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("long")).select(*self.schema.fieldNames())
+        self._winners(rows).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        full = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
-        if not fs.exists(fs_path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
-
-    def merge(self, batch: DataFrame, keep_first: list[F.Column]) -> None:
-        """Keep, per key, the first row by ``keep_first`` among the stored and new rows.
-
-        Only buckets present in the batch are read and rewritten.
-        """
-        new = batch.withColumn("bucket", _bucket(self.key)).checkpoint()
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = self.read().where(F.col("bucket").isin(touched))
-        both = old.unionByName(new.select(*self.schema.fieldNames(), "bucket"))
-        w = Window.partitionBy(self.key).orderBy(*keep_first)
-        merged = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        """One row per key: the first by the sink's order among all batches."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            return self.spark.createDataFrame([], self.schema)
+        return self._winners(self.spark.read.schema(self.schema).parquet(self.path))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -79,19 +69,16 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def link_stream_dedupe(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Insert streamed links whose id is new; the first arrival of an id wins."""
-    from skillscope.sources.tables import SCHEMAS
-
-    schema = SCHEMAS["job_links"]
-    order_schema = T.StructType([*schema.fields, T.StructField("_file", T.StringType()),
-                                 T.StructField("_row", T.LongType())])
-    sink = KeyedSink(spark, f"{root}/table", order_schema, "job_id")
+    links = SCHEMAS["job_links"]
+    places = [T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType())]
+    order = [F.col("_batch"), F.col("_file"), F.col("_row")]
+    sink = KeyedSink(spark, f"{root}/table", T.StructType([*links.fields, *places]), "job_id", order)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("job_id").isNotNull())
-        sink.merge(rows, [F.col("_file").asc(), F.col("_row").asc()])
+        sink.add(batch.where(F.col("job_id").isNotNull()), batch_id)
 
-    run_available(file_stream(spark, data_dir, "job_links", schema), handle, f"{root}/_checkpoint")
-    return sink.read().select(*schema.fieldNames())
+    run_available(file_stream(spark, data_dir, "job_links"), handle, f"{root}/_checkpoint")
+    return sink.read().select(*links.fieldNames())
 
 
 # -- offer pages -------------------------------------------------------------------------------
@@ -100,41 +87,22 @@ STREAM_OFFER_COLUMNS = ["job_id", "job_link", "collect_date", "job_title", "job_
                         "salary_low", "salary_high", "salary_details"]
 
 
-def offer_stream_ingest(spark: SparkSession, data_dir: str, root: str, lateness: str = "3 days") -> DataFrame:
+def offer_stream_ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Parse streamed offer pages and upsert one offer per link, the latest good fetch winning.
 
-    fetched_at is the event time; rows up to ``lateness`` late are accepted and
-    a row delivered twice inside that window is dropped by the streaming
-    de-duplication. A late fetch older than the stored one never replaces it.
-    Rejected fetches are appended per batch, keyed by batch id, so a replayed
-    batch rewrites its own rejects instead of adding them twice.
+    Rows may arrive late or twice, in any batch: the latest fetch wins however
+    late it comes, so no row has to be dropped for its age. Rejected fetches are
+    kept per batch, so a replayed batch rewrites its own rejects.
     """
-    from skillscope.sources.tables import SCHEMAS
-
-    pages = file_stream(spark, data_dir, "offer_pages", SCHEMAS["offer_pages"])
-    # Watermarks need a zoned timestamp; the zone-less fetch time is read as UTC.
-    pages = pages.withColumn("event_time", F.to_utc_timestamp(F.col("fetched_at").cast("timestamp"), "UTC"))
-    pages = pages.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
-        ["url", "fetched_at", "status"])
-    offer_schema = T.StructType(
-        [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("url", T.StringType()),
-         *[f for f in _offer_fields() if f.name in STREAM_OFFER_COLUMNS]]
-    )
-    sink = KeyedSink(spark, f"{root}/offers", offer_schema, "job_link")
+    offers = {field.name: field for field in SCHEMAS["job_offers"].fields}
+    fetch = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("url", T.StringType())]
+    schema = T.StructType([*fetch, *[offers[name] for name in STREAM_OFFER_COLUMNS]])
+    sink = KeyedSink(spark, f"{root}/offers", schema, "job_link", [F.col("fetched_at").desc(), F.col("url"), F.col("_batch")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fetches = batch.select("url", "fetched_at", "status", "html").checkpoint()
-        rejects = ex.page_rejects(fetches)
-        rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-        parsed = ex.parsed_offer_pages(fetches)
-        rows = ex.offer_rows(parsed, keep=("fetched_at", "url"))
-        sink.merge(rows.select(*offer_schema.fieldNames()), [F.col("fetched_at").desc(), F.col("url").asc()])
+        ex.page_rejects(fetches).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
+        sink.add(ex.offer_rows(ex.parsed_offer_pages(fetches), keep=("fetched_at", "url")), batch_id)
 
-    run_available(pages, handle, f"{root}/_checkpoint")
+    run_available(file_stream(spark, data_dir, "offer_pages"), handle, f"{root}/_checkpoint")
     return sink.read().select(*STREAM_OFFER_COLUMNS)
-
-
-def _offer_fields() -> list[T.StructField]:
-    from skillscope.sources.tables import SCHEMAS
-
-    return list(SCHEMAS["job_offers"].fields)

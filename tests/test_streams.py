@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skillscope.plans import collect, streams
+from skillscope.sources.tables import SCHEMAS
+from skillscope.streaming import ingest
 from tests.conftest import data_root
 
 
@@ -36,3 +41,28 @@ def test_offer_stream_equals_batch_ingest(spark):
     assert batch.exceptAll(streamed).count() == 0
     rerun = streams.offer_stream_ingest(spark, data_dir)
     assert rerun.count() == streamed.count()
+
+
+def test_streams_read_folders_of_part_files(spark, tmp_path):
+    """Part files with mixed dates give the batch answer, and later files are picked up after a stop."""
+    whole = _dir()
+    pages = spark.read.parquet(os.path.join(whole, "offer_pages.parquet")).toPandas().sort_values("fetched_at", ascending=False)
+    links = pd.read_parquet(os.path.join(whole, "job_links.parquet"))
+    for part in range(3):
+        for name, frame in (("offer_pages", pages), ("job_links", links)):
+            (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            rows = frame.iloc[part * len(frame) // 3 : (part + 1) * len(frame) // 3]
+            table = pa.Table.from_pandas(rows, schema=to_arrow_schema(SCHEMAS[name]), preserve_index=False)
+            pq.write_table(table, tmp_path / "in" / f"{name}.parquet" / f"part-{part}.parquet")
+        if part == 1:
+            ingest_all(spark, tmp_path)
+    got_links, got_offers = ingest_all(spark, tmp_path)
+    assert got_links.count() == links["job_id"].dropna().nunique()
+    batch = collect.offer_page_ingest(spark, whole).select(*got_offers.columns)
+    assert got_offers.exceptAll(batch).count() == 0 and batch.exceptAll(got_offers).count() == 0
+
+
+def ingest_all(spark, folder):
+    data = str(folder / "in")
+    links = ingest.link_stream_dedupe(spark, data, str(folder / "links"))
+    return links, ingest.offer_stream_ingest(spark, data, str(folder / "offers"))
