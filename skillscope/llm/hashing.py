@@ -78,6 +78,23 @@ def pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def pack_named(
+    buckets: np.ndarray, number: np.ndarray, columns: dict[str, np.ndarray], names: dict[str, np.ndarray]
+) -> pd.DataFrame:
+    """Like ``pack``, for entries of numbered texts in order of number.
+
+    A text's entries lie side by side in a bucket, so its ``names`` are sent once
+    there, with the ``count`` of entries.
+    """
+    order = np.argsort(buckets, kind="stable")
+    buckets, number = buckets[order], number[order]
+    packed = pack(buckets, {name: values[order] for name, values in columns.items()})
+    new = np.flatnonzero(np.concatenate([[True], (buckets[1:] != buckets[:-1]) | (number[1:] != number[:-1])]))
+    count = np.diff(np.append(new, len(number))).astype(np.int32)
+    named = pack(buckets[new], {name: values[number[new]] for name, values in names.items()} | {"count": count})
+    return packed.assign(**{name: named[name] for name in [*names, "count"]})
+
+
 def unpack(column: pd.Series, kind: str) -> np.ndarray:
     """The numbers of a packed column, over all its rows."""
     return np.frombuffer(b"".join(column), dtype=kind)

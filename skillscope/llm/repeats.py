@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.llm.hashing import Substrings, pack, text_groups, unpack
+from skillscope.llm.hashing import Substrings, pack, pack_named, text_groups, unpack
 from skillscope.llm.storage import stored
 
 GRAM = 20
@@ -71,10 +71,8 @@ def _cut(length: int, buckets: int):
                 number, start, windows, meeting, content = segments(texts, length)
                 if len(number):
                     doc, row = batch["doc"].to_numpy(np.int64)[part], batch["row"].to_numpy(np.int64)[part]
-                    yield pack(
-                        (meeting % np.uint64(buckets)).astype(np.int64),
-                        {"doc": doc[number], "row": row[number], "start": start.astype(np.int32), "windows": windows.astype(np.uint8), "meeting": meeting, "content": content},
-                    )
+                    columns = {"start": start.astype(np.int32), "windows": windows.astype(np.uint8), "meeting": meeting, "content": content}
+                    yield pack_named((meeting % np.uint64(buckets)).astype(np.int64), number, columns, {"doc": doc, "row": row})
 
     return cut
 
@@ -82,7 +80,8 @@ def _cut(length: int, buckets: int):
 def _sort_out(length: int, homes: int):
     def sort_out(group: pd.DataFrame) -> pd.DataFrame:
         """Segments to remove (size > 0) and segments to compare in detail (size < 0)."""
-        doc, row, start = unpack(group["doc"], "i8"), unpack(group["row"], "i8"), unpack(group["start"], "i4")
+        count, start = unpack(group["count"], "i4"), unpack(group["start"], "i4")
+        doc, row = np.repeat(unpack(group["doc"], "i8"), count), np.repeat(unpack(group["row"], "i8"), count)
         windows, meeting, content = unpack(group["windows"], "u1"), unpack(group["meeting"], "u8"), unpack(group["content"], "u8")
         order = np.lexsort((doc, content, meeting))
         doc, meeting, content = doc[order], meeting[order], content[order]
@@ -217,7 +216,7 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Segments take about as many bytes as the text they come from.
     buckets = max(1, ceil(total / BUCKET_BYTES))
-    cut = named.mapInPandas(_cut(length, buckets), "bucket long, doc binary, row binary, start binary, windows binary, meeting binary, content binary")
+    cut = named.mapInPandas(_cut(length, buckets), "bucket long, start binary, windows binary, meeting binary, content binary, doc binary, row binary, count binary")
     sorted_out = stored(cut.groupBy("bucket").applyInPandas(_sort_out(length, buckets), SPANS), "repeat-segments")
     homes = named.withColumn("home", F.col("row") % buckets)
     fetched = homes.groupBy("home").cogroup(sorted_out.groupBy("bucket")).applyInPandas(

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.llm.components import connected_components
-from skillscope.llm.hashing import Substrings, mix, pack, text_groups, unpack
+from skillscope.llm.hashing import Substrings, mix, pack, pack_named, text_groups, unpack
 from skillscope.llm.storage import stored
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -63,7 +63,7 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     first = np.cumsum(counts) - counts
     for text in np.flatnonzero((counts > 0) & (counts < words)):
         own = hashes[first[text] : first[text] + counts[text]]
-        total = sum((h * w for h, w in zip(own, weights)), np.zeros(1, np.uint64)) + np.uint64(counts[text])
+        total = (own * np.array(weights[: len(own)])).sum(keepdims=True) + np.uint64(len(own))
         found_number.append(np.array([text]))
         found.append(mix(total))
     number, shingle = np.concatenate(found_number), np.concatenate(found)
@@ -99,7 +99,7 @@ def _deal(words: int, buckets: int):
                 number, shingle = shingle_sets(texts, words)
                 if len(number):
                     row = batch["row"].to_numpy(np.int64)[part]
-                    yield pack((shingle % np.uint64(buckets)).astype(np.int64), {"row": row[number], "shingle": shingle})
+                    yield pack_named((shingle % np.uint64(buckets)).astype(np.int64), number, {"shingle": shingle}, {"row": row})
 
     return deal
 
@@ -107,7 +107,7 @@ def _deal(words: int, buckets: int):
 def _shared(homes: int):
     def shared(group: pd.DataFrame) -> pd.DataFrame:
         """Shingles that several classes have, with their number of classes."""
-        row, shingle = unpack(group["row"], "i8"), unpack(group["shingle"], "u8")
+        row, shingle = np.repeat(unpack(group["row"], "i8"), unpack(group["count"], "i4")), unpack(group["shingle"], "u8")
         order = np.argsort(shingle)
         row, shingle = row[order], shingle[order]
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
@@ -222,7 +222,7 @@ def similar_documents(
     )
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, ceil(total / BUCKET_SHINGLES))
-    dealt = docs.join(classes.select("row"), "row", "left_semi").select("row", "text").mapInPandas(_deal(words, buckets), "bucket long, row binary, shingle binary")
+    dealt = docs.join(classes.select("row"), "row", "left_semi").select("row", "text").mapInPandas(_deal(words, buckets), "bucket long, shingle binary, row binary, count binary")
     shared = dealt.groupBy("bucket").applyInPandas(_shared(buckets), "bucket long, row binary, shingle binary, times binary")
     gathered = shared.groupBy("bucket").applyInPandas(_gather, "row long, shingles array<long>, times array<long>")
     needed = F.ceil(F.col("n") * percent / 100).cast("int")
