@@ -38,7 +38,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BUCKET_SHINGLES = 2_000_000
 LARGEST_SMALL = 64
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,9 +166,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``component`` of all sets that link with another one."""
+    """``id`` and ``component`` of all sets that link with another one.
+
+    A round's hub is a random member of the list, so most likely one of its largest
+    component; each round gives the sets that are left another chance to join it.
+    """
     sizes_fit = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    edges = None
     parts = None
     for turn in range(HUB_ROUNDS + 1):
         if parts is None:
@@ -179,8 +182,11 @@ def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         lists = ["key", "small"]
         spread = placed.groupBy(*lists).agg(
             F.min("part").alias("low"), F.max("part").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "part"), F.struct("n", "part", "id").alias("hub")))["hub"].alias("hub"),
+            F.min(F.struct(F.xxhash64(F.lit(turn), "id"), F.struct("n", "part", "id").alias("hub")))["hub"].alias("hub"),
         ).where("low < high")
+        spread = stored(spread, "mixed-lists")
+        if spread.isEmpty():
+            break
         if turn < HUB_ROUNDS:
             pairs = placed.join(spread, lists).where((F.col("part") != F.col("hub.part")) & sizes_fit(F.col("n"), F.col("hub.n")))
             pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
@@ -193,10 +199,10 @@ def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             pairs = across.join(open_lists, [*lists, "part"]).join(there, [*lists, "other"]).where(sizes_fit(F.col("n"), F.col("n_b")))
             pairs = pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
         found = stored(_verified(pairs, sets, percent), "links")
-        edges = found if edges is None else edges.union(found)
         if not found.isEmpty():
-            parts = stored(connected_components(edges), "components")
-    return parts if parts is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            known = found if parts is None else found.union(parts)
+            parts = stored(connected_components(known), "components")
+    return parts if parts is not None else sets.limit(0).select("id", F.col("id").alias("component"))
 
 
 def similar_documents(
