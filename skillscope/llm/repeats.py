@@ -180,7 +180,8 @@ def _compare(length: int, homes: int):
 
 
 def _remove(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
-    """The documents without the spans' bytes."""
+    """The documents without the spans' bytes, each once."""
+    docs = docs.drop_duplicates("row")
     row, start, size = _spans(spans)
     row, start, size = row[size > 0], start[size > 0], size[size > 0]
     out: dict[str, list] = {"doc": docs["doc"].tolist(), "row": docs["row"].tolist(), "kept": [], "n_bytes": [], "removed": []}
@@ -224,7 +225,7 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
     )
     edges = fetched.groupBy("bucket").applyInPandas(_compare(length, buckets), SPANS)
     spans = sorted_out.union(edges)
-    cleaned = homes.dropDuplicates(["doc", "row"]).groupBy("home").cogroup(spans.groupBy("bucket")).applyInPandas(
+    cleaned = homes.groupBy("home").cogroup(spans.groupBy("bucket")).applyInPandas(
         _remove, "doc long, row long, kept binary, n_bytes long, removed array<struct<start:long,end:long>>"
     )
     nameless = docs.where("doc is null").dropDuplicates(["row"]).select(
