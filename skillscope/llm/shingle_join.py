@@ -38,7 +38,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BUCKET_SHINGLES = 2_000_000
 LARGEST_SMALL = 64
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,9 +141,15 @@ def small_boundary(costs: list[tuple[int, float, float]]) -> int:
 
 
 def _keys(sets: DataFrame, needed: Column) -> DataFrame:
-    """``key``, ``id``, ``n`` and ``small``: what candidate sets have in common."""
+    """``key``, ``id``, ``n``, ``common``, ``small`` and ``centre``: what candidate sets have in common.
+
+    ``common`` counts the set's shingles that others have too, which bounds what it
+    shares with any one of them. ``centre`` is how many sets have a shingle of the
+    set, on average; of a group of near copies, their original has the highest.
+    """
     prefix = F.size("shingles") - needed + 1
-    pairs = F.col("times")
+    centre = (F.aggregate("times", F.lit(0).cast("long"), lambda s, t: s + t) / F.col("n")).alias("centre")
+    pairs, common = F.col("times"), F.size("shingles").alias("common")
     # Of a linked pair's common shingles, two are within one more place than one is.
     subsets = (prefix + 1) * prefix / 2
     lists = F.aggregate(F.slice(pairs, 1, prefix), F.lit(0).cast("long"), lambda s, t: s + t)
@@ -151,9 +157,9 @@ def _keys(sets: DataFrame, needed: Column) -> DataFrame:
     boundary = small_boundary([tuple(r) for r in costs.collect()])
     rare = F.slice("shingles", 1, F.least(prefix + 1, F.size("shingles")))
     both = F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, i + 2, F.size(rare)), lambda b: F.xxhash64(a, b))))
-    small = sets.where(F.col("n") <= boundary).select(F.explode(both).alias("key"), "id", "n", F.lit(True).alias("small"))
+    small = sets.where(F.col("n") <= boundary).select(F.explode(both).alias("key"), "id", "n", common, F.lit(True).alias("small"), centre)
     near = F.col("n") * 10 > boundary * 5  # smaller sets link with no large one
-    large = sets.where(near).select(F.explode(F.slice("shingles", 1, prefix)).alias("key"), "id", "n", F.lit(False).alias("small"))
+    large = sets.where(near).select(F.explode(F.slice("shingles", 1, prefix)).alias("key"), "id", "n", common, F.lit(False).alias("small"), centre)
     return small.union(large)
 
 
@@ -168,10 +174,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of all sets that link with another one.
 
-    A round's hub is a random member of the list, so most likely one of its largest
-    component; each round gives the sets that are left another chance to join it.
+    The first hub of a list is its most central set, which most near copies link
+    with. Sets that are still apart are then compared in full, unless their shared
+    shingles are too few for a link.
     """
-    sizes_fit = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    can_link = lambda n_a, n_b, a, b: F.least(a, b) * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
     parts = None
     for turn in range(HUB_ROUNDS + 1):
         if parts is None:
@@ -182,21 +189,21 @@ def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         lists = ["key", "small"]
         spread = placed.groupBy(*lists).agg(
             F.min("part").alias("low"), F.max("part").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "id"), F.struct("n", "part", "id").alias("hub")))["hub"].alias("hub"),
+            F.min(F.struct(-F.col("centre"), F.xxhash64("id"), F.struct("n", "common", "part", "id").alias("hub")))["hub"].alias("hub"),
         ).where("low < high")
         spread = stored(spread, "mixed-lists")
         if spread.isEmpty():
             break
         if turn < HUB_ROUNDS:
-            pairs = placed.join(spread, lists).where((F.col("part") != F.col("hub.part")) & sizes_fit(F.col("n"), F.col("hub.n")))
+            pairs = placed.join(spread, lists).where((F.col("part") != F.col("hub.part")) & can_link("n", "hub.n", "common", "hub.common"))
             pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         else:
             open_lists = stored(placed.join(spread.select(*lists), lists), "open-lists")
             heads = open_lists.select(*lists, "part").distinct()
             others = heads.withColumnRenamed("part", "other")
             across = heads.join(others, lists).where("part < other")
-            there = open_lists.select(*lists, F.col("part").alias("other"), F.col("id").alias("id_b"), F.col("n").alias("n_b"))
-            pairs = across.join(open_lists, [*lists, "part"]).join(there, [*lists, "other"]).where(sizes_fit(F.col("n"), F.col("n_b")))
+            there = open_lists.select(*lists, F.col("part").alias("other"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+            pairs = across.join(open_lists, [*lists, "part"]).join(there, [*lists, "other"]).where(can_link("n", "n_b", "common", "common_b"))
             pairs = pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
         found = stored(_verified(pairs, sets, percent), "links")
         if not found.isEmpty():
