@@ -155,7 +155,7 @@ def penalised_grid(market: DataFrame, vocabulary: Sequence[str], alphas: Sequenc
     for alpha in alphas:
         for rho in l1_ratios:
             reg = alpha * (rho + sd * (1 - rho))
-            enet = alpha * rho / reg
+            enet = alpha * rho / reg if reg else 0.0  # no penalty: least squares
             lr = LinearRegression(featuresCol="zvec", labelCol=LABEL, regParam=reg, elasticNetParam=enet,
                                   standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10)
             m = lr.fit(data)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,12 @@ def _save(spark: SparkSession, data_dir: str, name: str, model) -> None:
     model.write().overwrite().save(store.location(f"models/{name}"))
 
 
+def _mark(rows: DataFrame, *parameters) -> str:
+    """A digest of a table's rows, whatever their order, and of parameters."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return hashlib.sha256(repr((tuple(rows.agg(F.count("*"), total).first()), parameters)).encode()).hexdigest()[:16]
+
+
 def fit_linear_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the selected features; fitted value per market offer."""
     m, model = _fitted(spark, data_dir, "linear")
@@ -68,10 +77,10 @@ def coefficient_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     features), with their pairwise correlations written beside them."""
     m = Market(spark, data_dir)
     rows = m.offers.select("job_id", F.col("skills").alias("features"), "seniority", "salary_mean")
-    grid = md.penalised_grid(rows, m.vocabulary, alphas=(0.0001, 0.1), l1_ratios=(1.0, 0.5)).collect()
+    grid = md.penalised_grid(rows, m.vocabulary, alphas=(0.0, 0.1), l1_ratios=(1.0, 0.5)).collect()
     pick = {(r["alpha"], r["l1_ratio"]): r["coefficients"] for r in grid}
     names = md.feature_names(m.vocabulary)
-    cols = {"linear": pick[(0.0001, 1.0)], "lasso": pick[(0.1, 1.0)], "elastic_net": pick[(0.1, 0.5)]}
+    cols = {"linear": pick[(0.0, 1.0)], "lasso": pick[(0.1, 1.0)], "elastic_net": pick[(0.1, 0.5)]}
     table = md.coefficient_frame(spark, names, cols)
     mat = np.array([cols[c] for c in cols])
     corr = np.corrcoef(mat)
@@ -169,7 +178,15 @@ RECOMMENDER_MODEL = "forest"
 
 
 def _recommender(spark: SparkSession, data_dir: str):
-    return _fitted(spark, data_dir, RECOMMENDER_MODEL)
+    """The market and its salary model, fitted once and loaded while the market stays the same."""
+    store = TableStore.for_source(spark, data_dir)
+    m = Market(spark, data_dir)
+    rows = m.vectors.select("job_id", "features", "seniority", "salary_mean")
+    name = f"models/{RECOMMENDER_MODEL}-{_mark(rows, m.vocabulary)}"
+    if not store.exists(f"{name}-ready"):
+        md.fit_salary_model(m.vectors, m.vocabulary, RECOMMENDER_MODEL).write().overwrite().save(store.location(name))
+        store.replace(f"{name}-ready", spark.range(1))
+    return m, PipelineModel.load(store.location(name))
 
 
 def expected_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +235,7 @@ def batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace("profile_rejects", m.rejected_profiles())
     profiles = m.valid_profiles().checkpoint()
     summary = store.replace("profile_summaries", rc.profile_summary(profiles, m.vectors, model))
-    nxt = store.replace("next_skills", rc.next_skill(profiles, m.vectors))
+    nxt = store.replace("next_skills", rc.with_salary_after(rc.next_skill(profiles, m.vectors), profiles, model))
     path = store.replace("career_paths", rc.career_path(spark, profiles, m.vectors, m.vocabulary))
     best = nxt.where(F.col("rank") == 1).select("profile_id", F.col("skill").alias("best_skill"),
                                                  F.col("reach_after").alias("best_reach"))
@@ -264,6 +281,7 @@ def train_salary_model(spark: SparkSession, data_dir: str, depths=(15, 30)) -> d
     best_depth, best_r2 = max(scores, key=lambda t: (t[1], -t[0]))
     final = md.fit_salary_model(train_v.unionByName(valid_v), vocab, "forest", maxDepth=best_depth)
     final.write().overwrite().save(store.location("training/model"))
+    store.replace("training/input", spark.createDataFrame([(_mark(feats),)], "mark string"))
     return {"vocabulary": vocab, "bounds": bounds, "model": final, "labelled": labelled,
             "best_depth": best_depth, "validation_r2": best_r2, "train_rows": train.count(),
             "scores": scores}
@@ -278,13 +296,20 @@ def salary_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the training state on the test split: actual and predicted salary per offer."""
+    """Replays the saved training state on the test split: actual and predicted salary per offer.
+
+    Trains first only if no state is saved or the offers have changed since.
+    """
     from skillscope.operators import features as fe
 
-    state = train_salary_model(spark, data_dir)
-    test = state["labelled"].where(F.col("split") == "test")
-    test = fe.trim_by_bounds(fe.salary_range_trim(test), state["bounds"]).withColumn("features", F.col("skills"))
-    return md.predict(state["model"], test).select(
+    store = TableStore.for_source(spark, data_dir)
+    feats = mp.features_table(spark, data_dir)
+    if not store.exists("training/input") or store.read("training/input").first()["mark"] != _mark(feats):
+        train_salary_model(spark, data_dir)
+    test = feats.join(fe.group_split(feats).where(F.col("split") == "test"), "job_id")
+    test = fe.trim_by_bounds(fe.salary_range_trim(test), store.read("training/bounds"))
+    model = PipelineModel.load(store.location("training/model"))
+    return md.predict(model, test.withColumn("features", F.col("skills"))).select(
         "job_id", F.col("salary_mean").alias("actual"), F.col("prediction").alias("predicted"))
 
 
