@@ -1,11 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Sources share a total of words by weight, none above a number of passes over
-itself. The total is dealt out in equal blocks of words: each block goes to the
+itself. A source whose target is that many passes is taken whole as often. The
+total of the others is dealt out in equal blocks of words: each block goes to the
 source with the highest quotient target / (2 * blocks won + 1). The same rule
-deals a source's blocks to its shards. A shard puts its documents in seeded
-order, cuts this stream of words into blocks, and takes its quota of blocks from
-a seeded start on, around the end of the stream if need be.
+deals a source's blocks to its shards, whose number follows the source's own
+words. A shard puts its documents in seeded order, cuts this stream of words into
+blocks, and takes its quota of blocks from a seeded start on, around the end of
+the stream if need be.
 
 Only DataFrame functions are used.
 """
@@ -13,7 +15,6 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from skillscope.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Blocks in the smallest target at least, so that half a block is 1% of it or less.
+LEAST_BLOCKS = 50
 
 
 def source_targets(
@@ -92,35 +95,38 @@ def mix_sources(
     """``key``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
 
     ``size`` counts words (null text: 0), ``taken`` the words that the mix takes,
-    repeats counted: at most ``passes`` times the size. A source's taken words
-    differ from its target by half a block, and a little where whole shards are
-    taken ``passes`` times. Repeated rows are documents of their own. The same rows
-    give the same mix, whatever their order or partitions.
+    repeats counted: at most ``passes`` times the size, and exactly that where a
+    source's target is ``passes`` times its size. The taken words of other sources
+    differ from their targets by about half a block; where a target is small,
+    blocks have fewer than ``block_words`` words. Repeated rows are documents of
+    their own. The same rows give the same mix, whatever their order or partitions.
     """
     count = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
     sizes = stored(df.select(F.col(key).alias("doc"), F.col(source).alias("source"), count.alias("size")), "sizes")
-    words = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, ceil(words / shard_words))
     targets = source_targets(sizes, weights, share, passes)
-    quotas = apportion(targets, F.lit(0), "target", F.round(F.col("_sum") / block_words), "blocks", "source_no")
+    dealt_out = F.when(F.col("target") < F.col("source_size") * passes, F.col("target"))
+    least = F.min(dealt_out).over(Window.partitionBy(F.lit(0)))
+    block = F.greatest(F.least(F.lit(block_words), F.floor(least / LEAST_BLOCKS)), F.lit(1))
+    shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
+    targets = targets.withColumns({
+        "whole_source": dealt_out.isNull(), "dealt_out": F.coalesce(dealt_out, F.lit(0.0)), "block": block, "shards": shards,
+    })
+    quotas = apportion(targets, F.lit(0), "dealt_out", F.round(F.col("_sum") / F.col("block")), "blocks", "source_no")
+    quotas = stored(quotas.withColumnRenamed("source", "named"), "quotas")
 
     turn = F.xxhash64(F.lit(seed), F.col("doc"))
-    dealt = sizes.withColumns({"turn": turn, "shard": F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc")), F.lit(shards))})
-    cells = dealt.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
-    named = quotas.withColumnRenamed("source", "named")
-    cells = cells.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named")
+    dealt = sizes.join(quotas, F.col("source").eqNullSafe(F.col("named"))).drop("named")
+    dealt = dealt.withColumns({"turn": turn, "shard": F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc")), F.col("shards"))})
+    cells = dealt.groupBy("source_no", "shard", "whole_source", "block", "blocks").agg(F.sum("size").alias("cell_size"))
     cells = apportion(cells, F.col("source_no"), "cell_size", F.col("blocks"), "quota", "shard")
-    length = F.least(F.col("quota") * block_words, F.col("cell_size") * passes)
-    blocks = F.greatest(F.floor(F.col("cell_size") / block_words), F.lit(1))
-    start = F.pmod(F.xxhash64(F.lit(seed + 2), F.col("source_no"), F.col("shard")), blocks) * block_words
-    cells = cells.select(
-        F.col("source").alias("cell_source"), F.col("shard").alias("cell_shard"), "source_size", "target", "cell_size",
-        length.alias("length"), start.alias("start"),
-    )
+    most = F.col("cell_size") * passes
+    length = F.when(F.col("whole_source"), most).otherwise(F.least(F.col("quota") * F.col("block"), most))
+    blocks = F.greatest(F.floor(F.col("cell_size") / F.col("block")), F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit(seed + 2), F.col("source_no"), F.col("shard")), blocks) * F.col("block")
+    cells = cells.select("source_no", "shard", "cell_size", length.alias("length"), start.alias("start"))
 
-    stream = Window.partitionBy("source", "shard").orderBy("turn", "doc", "size").rowsBetween(Window.unboundedPreceding, 0)
+    stream = Window.partitionBy("source_no", "shard").orderBy("turn", "doc", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("end", F.sum("size").over(stream))
-    same = F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("shard") == F.col("cell_shard"))
     whole = F.when(F.col("cell_size") > 0, F.floor(F.col("length") / F.col("cell_size"))).otherwise(F.lit(0))
     rest = F.col("length") - whole * F.col("cell_size")
     around = F.greatest(F.col("start") + rest - F.col("cell_size"), F.lit(0))
@@ -130,7 +136,7 @@ def mix_sources(
         return whole * place + first + F.least(place, around)
 
     taken = taken_before(F.col("end")) - taken_before(F.col("end") - F.col("size"))
-    return placed.join(cells, same).select(
+    return placed.join(cells, ["source_no", "shard"]).select(
         F.col("doc").alias(key), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 

@@ -52,6 +52,20 @@ def test_targets_and_taken(spark):
         assert abs(taken[source] - target) <= max(0.02 * target, 16), (source, taken[source], target)
 
 
+def test_small_sources_get_their_target_beside_a_large_one(spark):
+    rows = [(i, "w " * 1000, "a", "x", 1) for i in range(40)]
+    rows += [(100 + i, "w " * 15, "b", "x", 1) for i in range(100)] + [(300 + i, "w " * 10, "c", "x", 1) for i in range(10)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    # With the first weights, b and c are taken as often as allowed; with the second, c's target is 20 words.
+    for weights in ((3, 1, 2), (3000, 50, 1)):
+        got = mix_sources(docs, weights, shard_words=500).groupBy("source").agg(
+            F.sum("taken").alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size")
+        )
+        for r in got.collect():
+            assert abs(r.taken - r.target) <= max(0.01 * r.target, 1), (weights, r)
+            assert weights[0] > 3 or r.source == "a" or r.taken == 2 * r.size
+
+
 def test_reruns_agree_in_any_order(spark):
     rows = _docs()
     a = mix_sources(spark.createDataFrame(rows, SCHEMA), shard_words=4000)
