@@ -55,5 +55,30 @@ def test_windows_keep_budget_and_system_turn(spark):
         assert "[INST]" not in r.formatted
 
 
+def test_answers_keep_their_question(spark):
+    said = {
+        1: [("user", 10), ("assistant", 1000)],
+        2: [("user", 600), ("assistant", 600), ("user", 300), ("assistant", 500)],
+        3: [("system", 40), ("user", 900), ("assistant", 900), ("user", 700), ("tool", 300), ("assistant", 1000)],
+        4: [("user", 400), ("assistant", 1500)] * 40,
+        5: [("system", 3000), ("user", 10), ("assistant", 2028)],
+    }
+    rows = [(conv, i, role, f"t{i} " + "w " * (n - 1), "", 1) for conv, turns in said.items() for i, (role, n) in enumerate(turns)]
+    windows = format_conversations(spark.createDataFrame(rows, SCHEMA)).withColumn("all", read_turns(F.col("formatted"), F.lit(0)))
+    found = windows.collect()
+    assert all(sum(r.conv_id == conv for r in found) == 1 for conv in (1, 2, 5))
+    answers = 0
+    for r in found:
+        numbers = [int(t.text.split()[0][1:]) for t in r["all"]]
+        roles = [role for role, _ in said[r.conv_id]]
+        for i in numbers[r.repeated:]:
+            if roles[i] == "assistant":
+                answers += 1
+                asked = max(k for k in range(i) if roles[k] == "user")
+                assert set(range(asked, i)) <= set(numbers), (r.conv_id, numbers)
+        assert sum(said[r.conv_id][i][1] + 5 for i in numbers if roles[i] != "system") <= 2048
+    assert answers == sum(role == "assistant" for turns in said.values() for role, _ in turns)
+
+
 def test_empty(spark):
     assert conversation_digests(format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
