@@ -13,8 +13,10 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -139,26 +141,72 @@ def standardised(market: DataFrame, vocabulary: Sequence[str]) -> tuple[DataFram
     return prod.transform(scaled).drop("_z"), n
 
 
+def penalised_regressor(train: DataFrame, alpha: float, l1_ratio: float, column: str = "vec") -> LinearRegression:
+    """Minimises (1 / 2n) SSE + alpha (l1 |b|_1 + (1 - l1) / 2 |b|_2^2) over the rows of ``train``.
+
+    MLlib scales the L2 part by the label's deviation, so (alpha, l1) are
+    converted to its (regParam, elasticNetParam).
+    """
+    sd = train.agg(F.stddev_pop(LABEL).alias("sd")).first()["sd"] or 1.0
+    reg = alpha * (l1_ratio + sd * (1 - l1_ratio))
+    enet = alpha * l1_ratio / reg if reg else 0.0  # no penalty: least squares
+    return LinearRegression(featuresCol=column, labelCol=LABEL, regParam=reg, elasticNetParam=enet,
+                            standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10)
+
+
+def neighbour_predictions(data: DataFrame, k: int = 5, block_rows: int = 2000) -> DataFrame:
+    """(job_id, fold, salary_mean, prediction): each row's mean salary over its ``k`` nearest rows of other folds.
+
+    Rows lie in blocks; each pair of blocks gives every row its nearest of the
+    other block, and the nearest of those are kept. Equal distances go to the smaller
+    job_id. Each row meets every other, so the work grows with the square of the rows.
+    """
+    blocks = max(1, math.ceil(data.count() / block_rows))
+    row = F.struct("job_id", "fold", F.col(LABEL).cast("double").alias("y"), vector_to_array("vec").alias("x"))
+    packed = data.groupBy(F.pmod(F.xxhash64("job_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(row).alias("rows"))
+    packed = packed.repartition(blocks, "block").checkpoint()
+    pairs = packed.crossJoin(packed.select(F.col("rows").alias("others")))
+
+    def nearest(batches):
+        for batch in batches:
+            for rows, others in zip(batch["rows"], batch["others"]):
+                x, z = (np.array([r["x"] for r in side]) for side in (rows, others))
+                ids, y, fold = (np.array([r[c] for r in others]) for c in ("job_id", "y", "fold"))
+                order = np.argsort(ids, kind="stable")
+                ids, y, fold, z = ids[order], y[order], fold[order], z[order]
+                square = (x * x).sum(1)[:, None] + (z * z).sum(1)[None, :] - 2 * x @ z.T
+                square = np.round(np.maximum(square, 0), 9)  # equal rows must tie
+                square[np.array([r["fold"] for r in rows])[:, None] == fold[None, :]] = np.inf
+                best = np.argsort(square, axis=1, kind="stable")[:, :k]
+                i, j = np.repeat(np.arange(len(rows)), best.shape[1]), best.ravel()
+                found = pd.DataFrame({
+                    "job_id": [rows[a]["job_id"] for a in i], "fold": [rows[a]["fold"] for a in i],
+                    LABEL: [rows[a]["y"] for a in i], "distance": square[i, j], "other": ids[j], "y": y[j],
+                })
+                yield found[np.isfinite(found["distance"])]
+
+    id_type = data.schema["job_id"].dataType.simpleString()
+    found = pairs.select("rows", "others").mapInPandas(
+        nearest, f"job_id {id_type}, fold long, {LABEL} double, distance double, other {id_type}, y double")
+    near = F.slice(F.sort_array(F.collect_list(F.struct("distance", "other", "y"))), 1, k)
+    mean = F.aggregate("near", F.lit(0.0), lambda total, n: total + n["y"]) / F.size("near")
+    return found.groupBy("job_id", "fold", LABEL).agg(near.alias("near")).select(
+        "job_id", "fold", LABEL, mean.alias("prediction"))
+
+
 def penalised_grid(market: DataFrame, vocabulary: Sequence[str], alphas: Sequence[float] = (0.1, 0.5, 1.0),
                    l1_ratios: Sequence[float] = (0.2, 0.5, 0.8, 1.0)) -> DataFrame:
     """Elastic-net fits over a grid; the objective and training MSE of each.
 
-    The objective is (1 / 2n) SSE + alpha (l1 |b|_1 + (1 - l1) / 2 |b|_2^2) on
-    standardised features. MLlib scales the L2 part by the label's deviation,
-    so (alpha, l1) are converted to its (regParam, elasticNetParam).
+    The objective is that of ``penalised_regressor`` on standardised features.
     """
     spark = market.sparkSession
     data, n = standardised(market, vocabulary)
     data = data.select("zvec", LABEL).cache()
-    sd = data.agg(F.stddev_pop(LABEL).alias("sd")).first()["sd"] or 1.0
     rows = []
     for alpha in alphas:
         for rho in l1_ratios:
-            reg = alpha * (rho + sd * (1 - rho))
-            enet = alpha * rho / reg if reg else 0.0  # no penalty: least squares
-            lr = LinearRegression(featuresCol="zvec", labelCol=LABEL, regParam=reg, elasticNetParam=enet,
-                                  standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10)
-            m = lr.fit(data)
+            m = penalised_regressor(data, alpha, rho, "zvec").fit(data)
             coef = np.asarray(m.coefficients.toArray())
             sse = m.transform(data).agg(F.sum((F.col(LABEL) - F.col("prediction")) ** 2).alias("s")).first()["s"]
             objective = sse / (2 * n) + alpha * (rho * np.abs(coef).sum() + (1 - rho) / 2 * float(coef @ coef))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -313,11 +314,16 @@ def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_id", F.col("salary_mean").alias("actual"), F.col("prediction").alias("predicted"))
 
 
+# Every family before tuning; boosting has 100 stages of depth 3 here, 1,200 deeper ones only after it.
 SCREEN_MODELS = {
     "linear": ("linear", {}),
-    "tree": ("tree", {"maxDepth": 10}),
-    "forest": ("forest", {"numTrees": 20, "maxDepth": 10}),
-    "boosting": ("boosting", {"maxIter": 20, "maxDepth": 5, "minInstancesPerNode": 5}),
+    "lasso": ("penalised", {"alpha": 1.0, "l1_ratio": 1.0}),
+    "elastic_net": ("penalised", {"alpha": 1.0, "l1_ratio": 0.5}),
+    "nearest": ("nearest", {"k": 5}),
+    "tree": ("tree", {}),
+    "forest": ("forest", {}),
+    "boosting": ("boosting", {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 1,
+                              "featureSubsetStrategy": "all"}),
 }
 
 
@@ -338,14 +344,39 @@ def _datasets(m: Market) -> dict[str, DataFrame]:
     return out
 
 
-def _cv_r2(data: DataFrame, kind: str, params: dict, folds: int) -> float:
+def _cv_r2(data: DataFrame, kind: str, points: list[dict], folds: int) -> list[float]:
+    """Mean R-squared over hashed folds for each point of parameters.
+
+    Boosted models that differ only in their number of stages are the first
+    stages of the longest one, so one fit scores them all.
+    """
     data = data.withColumn("fold", F.pmod(F.xxhash64("job_id"), F.lit(folds))).cache()
-    r2s = []
-    for f in range(folds):
-        fit = md.regressor(kind, **params).fit(data.where(F.col("fold") != f))
-        r2s.append(_evaluate(fit.transform(data.where(F.col("fold") == f))))
+    scores = [[] for _ in points]
+    if kind == "nearest":
+        for i, point in enumerate(points):
+            found = md.neighbour_predictions(data, **point).cache()
+            scores[i] = [_evaluate(found.where(F.col("fold") == f)) for f in range(folds)]
+            found.unpersist()
+    else:
+        shared = {}
+        for i, point in enumerate(points):
+            same = {k: v for k, v in point.items() if kind != "boosting" or k != "maxIter"}
+            shared.setdefault(tuple(same.items()), []).append(i)
+        for f in range(folds):
+            train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
+            for group in shared.values():
+                longest = max((points[i] for i in group), key=lambda p: p.get("maxIter", 0))
+                model = (md.penalised_regressor(train, **longest) if kind == "penalised"
+                         else md.regressor(kind, **longest)).fit(train)
+                if len(group) == 1:
+                    scores[group[0]].append(_evaluate(model.transform(test)))
+                    continue
+                errors = model.evaluateEachIteration(test, "squared")
+                variance = test.agg(F.var_pop(md.LABEL)).first()[0]
+                for i in group:
+                    scores[i].append(1 - errors[points[i]["maxIter"] - 1] / variance if variance else float("nan"))
     data.unpersist()
-    return float(np.mean(r2s))
+    return [float(np.mean(s)) for s in scores]
 
 
 def model_screening(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -354,25 +385,47 @@ def model_screening(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
     rows = []
     for dname, data in _datasets(m).items():
         for mname, (kind, params) in SCREEN_MODELS.items():
-            rows.append((dname, mname, _cv_r2(data, kind, params, folds)))
+            rows.append((dname, mname, _cv_r2(data, kind, [params], folds)[0]))
     return spark.createDataFrame(rows, "dataset string, model string, mean_r2 double")
 
 
-TUNING_GRIDS = {
-    "elastic_net": ("linear", [{"regParam": r, "elasticNetParam": e, "solver": "auto"}
-                               for r in (0.1, 1.0) for e in (0.5, 1.0)]),
-    "forest": ("forest", [{"numTrees": 50, "maxDepth": d} for d in (10, 20)]),
-    "boosting": ("boosting", [{"maxIter": 30, "maxDepth": d, "stepSize": 0.1} for d in (3, 6)]),
+# Per family the parameters to start from and the stages of its grid. A function
+# gives the values to try around the best one so far. MLlib's trees end at depth 30.
+TUNING_STAGES = {
+    "lasso": ("penalised", {"l1_ratio": 1.0}, [{"alpha": (0.1, 0.5, 1.0)}]),
+    "elastic_net": ("penalised", {}, [{"alpha": (0.1, 0.5, 1.0), "l1_ratio": (0.2, 0.5, 0.8)}]),
+    "forest": ("forest", {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, "bootstrap": True}, [
+        {"numTrees": (10, 50, 100, 200, 300, 400, 800, 1000), "maxDepth": (10, 20, 30)},
+        {"numTrees": lambda n: (n * 4 // 5, n, n * 6 // 5),
+         "featureSubsetStrategy": ("8", "sqrt", "14", "18", "22", "26", "30"), "bootstrap": (True, False)},
+        {"minInstancesPerNode": (1, 2, 4, 8)},
+    ]),
+    "boosting": ("boosting", {"maxDepth": 5, "minInstancesPerNode": 50, "featureSubsetStrategy": "sqrt"}, [
+        {"maxIter": (10, 50, 100, 200, 400, 800, 1200), "stepSize": (0.01, 0.05, 0.1, 0.2, 0.4)},
+        {"maxDepth": (5, 9, 13, 17)},
+        {"featureSubsetStrategy": ("4", "sqrt", "12", "14", "16", "18", "20", "24", "32")},
+    ]),
 }
 
 
-def model_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Best parameters and cross-validated R-squared per model family over its grid."""
+def tune_in_stages(data: DataFrame, kind: str, start: dict, stages: list[dict], folds: int) -> tuple[dict, float]:
+    """The best parameters and their R-squared; each stage varies the best point of those before."""
+    best, scored = start, []
+    for stage in stages:
+        values = [v(best[name]) if callable(v) else v for name, v in stage.items()]
+        points = [best | dict(zip(stage, chosen)) for chosen in itertools.product(*values)]
+        scored += zip(points, _cv_r2(data, kind, points, folds))
+        best, r2 = max(scored, key=lambda s: float("-inf") if np.isnan(s[1]) else s[1])
+    return best, r2
+
+
+def model_tuning(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Best parameters and cross-validated R-squared per model family over its staged grid."""
     m = Market(spark, data_dir)
-    data = md.vectorise(m.vectors, m.vocabulary).select("job_id", "vec", "salary_mean")
+    data, _ = md.standardised(m.vectors, m.vocabulary)
+    data = data.select("job_id", F.col("zvec").alias("vec"), "salary_mean").checkpoint()
     rows = []
-    for family, (kind, grid) in TUNING_GRIDS.items():
-        scored_grid = [(params, _cv_r2(data, kind, params, folds)) for params in grid]
-        params, r2 = max(scored_grid, key=lambda t: t[1])
+    for family, (kind, start, stages) in TUNING_STAGES.items():
+        params, r2 = tune_in_stages(data, kind, start, stages, folds)
         rows.append((family, {k: str(v) for k, v in params.items()}, r2))
     return spark.createDataFrame(rows, "model string, params map<string,string>, cv_r2 double")
