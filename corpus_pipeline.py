@@ -23,10 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies, and all that have none."""
-    groups = shingle_join.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates().join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies, and all that have none.
+
+    Rows count by id and text together, since one id may stand on several texts.
+    """
+    rows = docs.dropDuplicates().withColumn("_row", repeats.row_number_of("doc_id", "text"))
+    groups = shingle_join.similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
