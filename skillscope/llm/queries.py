@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import main_text, mixing, quality, repeats, sentencepieces, shingle_join, toxicity, vector_dedup, vector_search
+from skillscope.llm import (
+    licences, main_text, mixing, quality, repeats, sentencepieces, shingle_join, toxicity, vector_clusters, vector_dedup, vector_search,
+)
 from skillscope.llm.storage import read_table
 
 
@@ -97,3 +99,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and identifier tags in every document."""
+    return licences.licence_report(read_table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings."""
+    return vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
