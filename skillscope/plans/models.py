@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators import explore as ex
 from skillscope.operators import models as md
+from skillscope.operators import neighbours as nb
 from skillscope.operators import recommend as rc
 from skillscope.plans import market as mp
 from skillscope.plans.recommend import Market
@@ -51,6 +52,12 @@ def lasso_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
         "alpha", "l1_ratio", "objective", "train_mse")
 
 
+def knn_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid profile's salary as the mean midpoint of its five nearest market offers."""
+    m = Market(spark, data_dir)
+    return nb.neighbour_salary(m.valid_profiles(), m.vectors, m.vocabulary)
+
+
 def salary_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     m, model = _fitted(spark, data_dir, "tree")
     return md.scored(model, m.vectors).select("job_id", "salary_mean", F.col("prediction").alias("fitted"))
