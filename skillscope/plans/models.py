@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skillscope.operators import explore as ex
 from skillscope.operators import models as md
 from skillscope.operators import neighbours as nb
+from skillscope.operators import products as pr
 from skillscope.operators import recommend as rc
 from skillscope.plans import market as mp
 from skillscope.plans.recommend import Market
@@ -321,6 +322,26 @@ def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_id", F.col("salary_mean").alias("actual"), F.col("prediction").alias("predicted"))
 
 
+def feature_count_sweep(spark: SparkSession, data_dir: str, most: int = 199) -> DataFrame:
+    """Validation error of linear and boosted models on the 1, 2, ... best features by F-score.
+
+    Features are ranked and models fitted on the training split, with its salary
+    bounds; the validation split, cut by the same bounds, gives the errors.
+    """
+    from skillscope.operators import features as fe
+
+    feats = mp.features_table(spark, data_dir)
+    split = feats.join(fe.group_split(feats), "job_id").where(F.col("split") != "test")
+    ranged = fe.salary_range_trim(split).checkpoint()
+    train = ranged.where(F.col("split") == "train")
+    kept = fe.trim_by_bounds(ranged, fe.salary_bounds(train)).checkpoint()
+    scores = ex.f_scores(kept.where(F.col("split") == "train")).where("f_score is not null")
+    ranked = [row["feature"] for row in scores.orderBy(F.desc("f_score"), "feature").limit(most).collect()]
+    sums = pr.product_sums(kept, [name for name in ranked if name != ex.SENIORITY_FEATURE], F.col("split"))
+    rows = pr.feature_count_sweep(sums["train"], sums["validation"], ranked) if len(sums) == 2 else []
+    return spark.createDataFrame(rows, "k int, feature string, linear_mse double, linear_change double, boosted_mse double, boosted_change double")
+
+
 # Every family before tuning; boosting has 100 stages of depth 3 here, 1,200 deeper ones only after it.
 SCREEN_MODELS = {
     "linear": ("linear", {}),
