@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators import explore as ex
 from skillscope.operators import features as fe
+from skillscope.operators import stacks
 from skillscope.operators.warehouse import SENIORITY_LABEL_SQL, WAREHOUSE_CTES
 from skillscope.plans import warehouse as wp
 from skillscope.sources.store import TableStore
@@ -104,6 +105,11 @@ def frequent_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.frequent_skills(market_table(spark, data_dir))
 
 
+def skill_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of skills that one in twenty market offers asks for together, with their pay."""
+    return stacks.skill_stacks(market_table(spark, data_dir).select("skills", "salary_mean").checkpoint())
+
+
 def feature_support(spark: SparkSession, data_dir: str) -> DataFrame:
     market = market_table(spark, data_dir)
     return ex.feature_support(market, ex.select_k_best(market))
