@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillscope.operators import spelling
 from skillscope.operators import star as star_ops
 from skillscope.operators import warehouse as wh
 from skillscope.sources.store import TableStore
@@ -95,6 +96,11 @@ def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.dictionary_conflicts(_dictionary(spark, data_dir))
 
 
+def dictionary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical skills to propose for tags that the dictionary lacks, by similar spelling."""
+    return spelling.dictionary_suggestions(_offer_skills(spark, data_dir), _dictionary(spark, data_dir))
+
+
 def weekly_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.weekly_skill_demand(facts_table(spark, data_dir), offers_table(spark, data_dir))
 
