@@ -6,10 +6,13 @@ with every offer:
 
 * Offers are collapsed to patterns: one row per distinct (segment, level,
   feature set) with a weight, so repeated shapes are scored once.
-* Profiles meet patterns through the skills they share, an equi-join on
-  (skill, bucket). Patterns are spread over buckets by their id and each
-  profile skill row is repeated once per bucket, so a skill held by a third
-  of all offers is split over many tasks instead of one.
+* Patterns are filed under their rarest skills only. To hold half of an offer's n
+  skills a profile must hold one of its n - floor(n / 2) + 1 rarest, so hot skills
+  seldom bring a pair together. Skill sets are bit masks; a pair is taken at its
+  rarest common skill, once, and its match count needs no further shuffle.
+* The equi-join runs on (skill, bucket): patterns are spread over buckets by their
+  id and each profile skill is repeated once per bucket, which splits a skill that
+  many patterns are filed under.
 * An offer sharing no skill with a profile (m = 0) never fits; it matters
   only for single-skill offers, where learning that one skill flips it.
   Those are counted per (segment, level, skill) and met by key.
@@ -158,46 +161,99 @@ def market_scope(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def pattern_skills(patterns: DataFrame) -> DataFrame:
-    """One row per pattern and feature, with what eligibility needs."""
-    return patterns.select(
-        "pattern_id", "segment", "seniority", "n", "weight", F.explode("features").alias("skill")
-    )
-
-
-def pair_matches(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """(profile, pattern) pairs sharing at least one skill, with m, n and weight.
-
-    Only eligible pairs are kept: the pattern's level is at most the
-    profile's, and its segment is wanted (or the profile wants the whole
-    market). The join runs on (skill, bucket); see the module notes. Only
-    fixed-width columns cross the join and the aggregation, so both stay on
-    the hash-based, code-generated paths.
-    """
-    p = profiles.select("profile_id", "level", "segs", F.explode("skills").alias("skill"))
-    p = p.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    o = pattern_skills(patterns).withColumn("bucket", F.pmod(F.col("pattern_id"), F.lit(buckets)).cast("int"))
-    joined = p.join(o, ["skill", "bucket"]).where(
-        (F.col("seniority") <= F.col("level"))
-        & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
-    )
-    return joined.groupBy("profile_id", "pattern_id").agg(
-        F.count(F.lit(1)).alias("m"), F.first("n").alias("n"), F.first("weight").alias("weight")
-    )
-
-
-def fits(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """Fitting eligible offers per profile (profiles without any are absent)."""
-    pairs = pair_matches(profiles, patterns, buckets)
-    return pairs.where(2 * F.col("m") > F.col("n")).groupBy("profile_id").agg(
-        F.sum("weight").cast("bigint").alias("fits")
-    )
-
-
-def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFrame:
+BITS = 63  # skills per word of a mask
+
+
+def _bits(mask: Column, first: int) -> Column:
+    """Numbers of the set bits of a word, counted from ``first``."""
+    held = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: F.getbit(mask, bit) == 1)
+    return F.transform(held, lambda bit: bit + first)
+
+
+class OfferIndex:
+    """The distinct shapes of offers, filed under their rarest skills."""
+
+    def __init__(self, vectors: DataFrame, buckets: int = 8):
+        self.buckets = buckets
+        patterns = offer_patterns(vectors).persist()
+        counts = patterns.select(F.explode("features").alias("skill")).groupBy("skill").count()
+        # As many names as the vocabulary has, rarest first.
+        self.skills = [row["skill"] for row in counts.orderBy("count", "skill").collect()]
+        self.words = [f"word{at}" for at in range(-(-len(self.skills) // BITS))]
+        self.patterns = patterns.withColumns({"places": self._places("features"), **self._masks("features")})
+        singles = patterns.where(F.col("n") == 1).select("segment", "seniority", F.col("features")[0].alias("skill"), "weight")
+        self.singles = cumulative_by_level(singles, "weight", ["skill"]).persist()
+
+    def _places(self, skills: str) -> Column:
+        """Places of the known skills in the order from rare to common."""
+        ranked = string_array(self.skills)
+        return F.transform(F.array_intersect(ranked, skills), lambda skill: F.array_position(ranked, skill).cast("int") - 1)
+
+    def _masks(self, skills: str) -> dict[str, Column]:
+        masks = {}
+        for at, word in enumerate(self.words):
+            names = self.skills[at * BITS : (at + 1) * BITS]
+            bits = F.map_from_arrays(string_array(names), F.array(*[F.lit(1 << bit).cast("long") for bit in range(len(names))]))
+            masks[word] = F.aggregate(F.array_intersect(string_array(names), skills), F.lit(0).cast("long"),
+                                      lambda mask, skill: mask.bitwiseOR(F.element_at(bits, skill)))
+        return masks
+
+    def pairs(self, profiles: DataFrame, spare: int) -> DataFrame:
+        """Eligible (profile, pattern) pairs with m >= 1 and 2m >= n - ``spare``: n, m, weight and missing skills.
+
+        With ``spare`` = -1 these are the offers that fit, with 1 also those that one
+        skill opens. Eligible means that the pattern's level is at most the profile's and
+        its segment is wanted, or that the profile wants the whole market.
+        """
+        own = profiles.select("profile_id", "level", "segs", F.explode(self._places("skills")).alias("place"),
+                              *[mask.alias(f"own_{word}") for word, mask in self._masks("skills").items()])
+        own = own.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
+        needed = F.greatest(F.lit(1), F.ceil((F.col("n") - spare) / 2))
+        filed = self.patterns.select("pattern_id", "segment", "seniority", "n", "weight", *self.words,
+                                     F.explode(F.slice("places", 1, (F.col("n") - needed + 1).cast("int"))).alias("place"))
+        filed = filed.withColumn("bucket", F.pmod("pattern_id", F.lit(self.buckets)).cast("int"))
+        joined = own.join(filed, ["place", "bucket"]).where(
+            (F.col("seniority") <= F.col("level"))
+            & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
+        )
+        m, rarest = F.lit(0), F.lit(True)
+        for at, word in enumerate(self.words):
+            common = F.col(word).bitwiseAND(F.col(f"own_{word}"))
+            m = m + F.bit_count(common)
+            # Bits below the skill that the pair met on.
+            below = F.least(F.greatest(F.col("place") - at * BITS, F.lit(0)), F.lit(BITS))
+            rarest &= common.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), below) - 1) == 0
+        missing = [F.col(word).bitwiseAND(F.bitwise_not(F.col(f"own_{word}"))).alias(f"missing_{word}") for word in self.words]
+        found = joined.where(rarest).select("profile_id", "pattern_id", "n", "weight", m.alias("m"), *missing)
+        return found.where(2 * F.col("m") >= F.col("n") - spare)
+
+    def fits(self, profiles: DataFrame) -> DataFrame:
+        """Fitting eligible offers per profile (profiles without any are absent)."""
+        return self.pairs(profiles, -1).groupBy("profile_id").agg(F.sum("weight").cast("bigint").alias("fits"))
+
+    def flips(self, profiles: DataFrame) -> DataFrame:
+        """Per profile and unheld skill: eligible offers that adding the skill makes fit.
+
+        Offers that share a skill with the profile come from the near misses, offers of
+        one skill that it lacks from their counts.
+        """
+        near = self.pairs(profiles, 1).where(2 * F.col("m") <= F.col("n"))
+        places = [_bits(F.col(f"missing_{word}"), at * BITS) for at, word in enumerate(self.words)]
+        places = F.concat(*places) if places else F.array().cast("array<int>")
+        lacking = near.select("profile_id", "weight", F.explode(places).alias("place"))
+        gained = lacking.groupBy("profile_id", "place").agg(F.sum("weight").alias("weight"))
+        named = gained.select("profile_id", F.get(string_array(self.skills), F.col("place")).alias("skill"), "weight")
+        keys, counts = profile_keys(profiles), self.singles
+        on = [keys["whole"] == counts["whole"], keys["segment"].eqNullSafe(counts["segment"]), keys["level"] == counts["level"]]
+        lone = keys.join(F.broadcast(counts), on).where(~F.array_contains("skills", F.col("skill")))
+        rows = named.unionByName(lone.select("profile_id", "skill", "weight"))
+        return rows.groupBy("profile_id", "skill").agg(F.sum("weight").cast("bigint").alias("offers_gained"))
+
+
+def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8, index: OfferIndex | None = None) -> DataFrame:
     """Market size, fitting offers and reach = fits / N (NULL for an empty market)."""
     scope = market_scope(profiles, vectors)
-    fitted = fits(profiles, offer_patterns(vectors), buckets)
+    fitted = (index or OfferIndex(vectors, buckets)).fits(profiles)
     return scope.join(fitted, "profile_id", "left").select(
         "profile_id",
         "market_size",
@@ -206,62 +262,14 @@ def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFram
     )
 
 
-def skill_flips(profiles: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """Per profile and unheld skill: eligible offers that adding the skill makes fit."""
-    return flips_from_pairs(profiles, pair_matches(profiles, patterns, buckets), patterns)
-
-
-def flips_from_pairs(profiles: DataFrame, pairs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Flips from matched pairs (m >= 1) plus single-skill offers (m = 0).
-
-    Near-miss pairs (n - 2m is 0 or 1) are a small share of all pairs; only
-    they meet the pattern features again, by pattern id, and skills already
-    held are removed by an anti-join on (profile, skill).
-    """
-    near = pairs.where((F.col("n") - 2 * F.col("m")).isin(0, 1)).select("profile_id", "pattern_id", "weight")
-    feats = patterns.select("pattern_id", F.explode("features").alias("skill"))
-    near_skills = near.join(feats, "pattern_id").select("profile_id", "skill", "weight")
-    singles = patterns.where(F.col("n") == 1).select(
-        "segment", "seniority", F.col("features")[0].alias("skill"), F.col("weight")
-    )
-    single_cum = cumulative_by_level(singles, "weight", ["skill"])
-    keys = profile_keys(profiles)
-    on = [keys["whole"] == single_cum["whole"], keys["segment"].eqNullSafe(single_cum["segment"]),
-          keys["level"] == single_cum["level"]]
-    lone = keys.join(F.broadcast(single_cum), on).select(keys["profile_id"], single_cum["skill"],
-                                                          single_cum["weight"])
-    held = profiles.select("profile_id", F.explode("skills").alias("skill"))
-    return (
-        near_skills.unionByName(lone)
-        .join(held, ["profile_id", "skill"], "left_anti")
-        .groupBy("profile_id", "skill")
-        .agg(F.sum("weight").cast("bigint").alias("offers_gained"))
-    )
-
-
-def added_skill_pairs(picks: DataFrame, patterns: DataFrame, buckets: int = 8) -> DataFrame:
-    """(profile, pattern) pairs whose match count rises by one when ``pick`` is added.
-
-    Same (skill, bucket) join and eligibility rule as ``pair_matches``, for
-    one skill per profile.
-    """
-    p = picks.select("profile_id", "level", "segs", F.col("pick").alias("skill"))
-    p = p.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    o = pattern_skills(patterns).withColumn("bucket", F.pmod(F.col("pattern_id"), F.lit(buckets)).cast("int"))
-    joined = p.join(o, ["skill", "bucket"]).where(
-        (F.col("seniority") <= F.col("level"))
-        & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
-    )
-    return joined.select("profile_id", "pattern_id", F.lit(1).cast("bigint").alias("m"), "n", "weight")
-
-
 def next_skill(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> DataFrame:
     """Every skill whose addition raises a profile's reach, best first.
 
     Columns: profile_id, rank, skill, reach_after, gain, offers_gained.
     """
-    base = reach(profiles, vectors, buckets).where(F.col("market_size") > 0)
-    flips = skill_flips(profiles, offer_patterns(vectors), buckets).where(F.col("offers_gained") > 0)
+    index = OfferIndex(vectors, buckets)
+    base = reach(profiles, vectors, index=index).where(F.col("market_size") > 0)
+    flips = index.flips(profiles).where(F.col("offers_gained") > 0)
     scored = flips.join(base, "profile_id").select(
         "profile_id",
         "skill",
@@ -289,9 +297,9 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
     each step, so the plan stays short and a lost executor recomputes one
     step only.
     """
-    patterns = offer_patterns(vectors).persist()
+    index = OfferIndex(vectors, buckets)
     vocab = string_array(sorted(vocabulary))
-    start = reach(profiles, vectors, buckets).join(profiles, "profile_id").select(
+    start = reach(profiles, vectors, index=index).join(profiles, "profile_id").select(
         "profile_id", "level", "segs", "skills", "market_size", "fits"
     )
     start = start.checkpoint()
@@ -303,12 +311,8 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
              .alias("gain"))
     added: list[DataFrame] = []
     state = start.where(F.col("market_size") > 0)
-    # Matched pairs that do not fit yet; a fitting pair keeps fitting as skills
-    # are added, so it leaves the table. Each step adds one to m for the pairs
-    # whose pattern holds the picked skill, instead of re-matching every skill.
-    open_pairs = pair_matches(state, patterns, buckets).where(2 * F.col("m") <= F.col("n")).checkpoint()
     for step in range(1, steps + 1):
-        flips = flips_from_pairs(state, open_pairs, patterns).where(F.col("offers_gained") > 0)
+        flips = index.flips(state).where(F.col("offers_gained") > 0)
         best = flips.groupBy("profile_id").agg(
             F.min_by(F.col("skill"), F.struct(-F.col("offers_gained"), F.col("skill"))).alias("best"),
             F.max("offers_gained").alias("best_gain"),
@@ -331,24 +335,13 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
         state = nxt.select("profile_id", "level", "segs", "skills", "market_size", "fits")
         if state.isEmpty() or step == steps:
             break
-        grown = added_skill_pairs(nxt, patterns, buckets)
-        kept = open_pairs.join(nxt.select("profile_id"), "profile_id", "left_semi")
-        open_pairs = (
-            kept.unionByName(grown)
-            .groupBy("profile_id", "pattern_id")
-            .agg(F.sum("m").alias("m"), F.first("n").alias("n"), F.first("weight").alias("weight"))
-            .where(2 * F.col("m") <= F.col("n"))
-            .checkpoint()
-        )
     rows = first
     for part in added:
         rows = rows.unionByName(part)
     from pyspark.sql import Window
 
     w = Window.partitionBy("profile_id").orderBy("step", "pos")
-    out = rows.withColumn("seq", F.row_number().over(w)).select("profile_id", "seq", "step", "skill", "reach", "gain")
-    patterns.unpersist()
-    return out
+    return rows.withColumn("seq", F.row_number().over(w)).select("profile_id", "seq", "step", "skill", "reach", "gain")
 
 
 # -- salary-backed recommendations -------------------------------------------------------------

@@ -9,7 +9,9 @@ is bounded by the number of distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import (
@@ -34,14 +36,14 @@ def seniority_dimension(job_offers: DataFrame) -> DataFrame:
     )
 
 
-def latest_offer_rows(job_offers: DataFrame) -> DataFrame:
+def latest_offer_rows(job_offers: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
     """Rows of offers with a positive salary, the latest collection per link.
 
-    Ties on the date go to the greater low salary, then the greater high one;
-    the remaining columns only make the choice deterministic.
+    Ties on the date go to the greater low salary, then the greater high one, then
+    by ``prefer``; the remaining columns only make the choice deterministic.
     """
     order = [
-        F.col("collect_date").desc(), F.col("salary_low").desc(), F.col("salary_high").desc_nulls_last(),
+        F.col("collect_date").desc(), F.col("salary_low").desc(), F.col("salary_high").desc_nulls_last(), *prefer,
         F.col("job_id").asc_nulls_last(), F.col("job_title").asc_nulls_last(),
         F.col("company_name").asc_nulls_last(), F.col("job_category").asc_nulls_last(),
         F.col("job_seniority").asc_nulls_last(), F.col("salary_details").asc_nulls_last(),
@@ -55,13 +57,16 @@ def latest_offer_rows(job_offers: DataFrame) -> DataFrame:
     )
 
 
-def clean_offers(job_offers: DataFrame) -> DataFrame:
-    """The BI offer table: one offer per link with a positive salary."""
+def clean_offers(job_offers: DataFrame, prefer: Sequence[Column] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The BI offer table: one offer per link with a positive salary.
+
+    ``prefer`` breaks ties between rows; ``keep`` names extra columns to carry along.
+    """
     high_adj = F.when(F.col("salary_high") < F.col("salary_low"), F.col("salary_low")).otherwise(
         F.col("salary_high")
     )
     return (
-        latest_offer_rows(job_offers)
+        latest_offer_rows(job_offers, prefer)
         .withColumn("salary_high_adj", high_adj)
         .select(
             "job_link",
@@ -76,6 +81,7 @@ def clean_offers(job_offers: DataFrame) -> DataFrame:
             category_name("job_category").alias("job_category"),
             employment_type("salary_details").alias("employment_type"),
             F.round((F.col("salary_low") + F.col("salary_high_adj")) / 2, 0).alias("salary_mean"),
+            *keep,
         )
     )
 

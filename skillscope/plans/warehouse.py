@@ -8,12 +8,13 @@ store and return the table read back, which also cuts the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillscope.operators import spelling
+from skillscope.operators import extract, spelling, upkeep
 from skillscope.operators import star as star_ops
 from skillscope.operators import warehouse as wh
 from skillscope.sources.store import TableStore
-from skillscope.sources.tables import read_table
+from skillscope.sources.tables import read_table, table_location
 
 _OFFER_COLUMNS = [
     "job_id", "job_link", "collect_date", "job_title", "company_name", "job_category", "job_seniority",
@@ -129,6 +130,51 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+def _stored_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """The store, with the warehouse tables built unless they stand for the same input files."""
+    store = TableStore.for_source(spark, data_dir)
+    inputs = [table_location(data_dir, name) for name in ("job_offers", "offer_skills", "skill_dictionary")]
+    versions = lambda: [str(store.latest_version(name)) for name in ("seniority_dim", "offers", "skill_facts")]
+    mark = [store.files_mark(inputs), *versions()]
+    if not store.exists("warehouse_state") or store.read("warehouse_state").first()["mark"] != mark:
+        warehouse_build(spark, data_dir)
+        store.replace("warehouse_state", spark.createDataFrame([([mark[0], *versions()],)], "mark array<string>"))
+    return store
+
+
+def warehouse_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay freshly fetched offer pages into the stored warehouse; one row per offer that came from them.
+
+    Only touched links are written, as changes over the stored tables; ``TableStore.changed``
+    reads the tables as they are afterwards. The load starts from the stored version
+    each time, so a rerun leaves the same tables and returns the same rows. Pages that
+    cannot become offers go to ``page_rejects``.
+    """
+    store = _stored_warehouse(spark, data_dir)
+    pages = read_table(spark, data_dir, "offer_pages")
+    store.replace("page_rejects", extract.page_rejects(pages))
+    parsed = extract.parsed_offer_pages(pages).checkpoint()
+    new_offers = extract.offer_rows(parsed).select(*_OFFER_COLUMNS).checkpoint()
+    won = upkeep.winning_offers(_job_offers(spark, data_dir), new_offers).checkpoint()
+    before = store.read("offers").select("job_link").join(won.select("job_link"), "job_link", "left_semi").checkpoint()
+    offers = store.change("offers", "job_link", won, won)
+
+    levels = wh.seniority_dimension(new_offers)
+    store.change("seniority_dim", "job_seniority", levels, levels)
+
+    stored_tags = _offer_skills(spark, data_dir)
+    new_tags = upkeep.numbered_tags(stored_tags, extract.skill_rows(parsed)).checkpoint()
+    links = won.select("job_link").union(new_tags.select("job_link")).distinct().checkpoint()
+    facts = upkeep.touched_facts(links, offers, stored_tags, new_tags, _dictionary(spark, data_dir)).checkpoint()
+    store.change("skill_facts", "job_link", links, facts)
+
+    counts = facts.groupBy("job_link").agg(F.count("*").alias("facts"))
+    return won.join(before.withColumn("known", F.lit(True)), "job_link", "left").join(counts, "job_link", "left").select(
+        "job_link", F.when(F.col("known"), "update").otherwise("insert").alias("change"), "collect_date", "salary_mean",
+        F.coalesce("facts", F.lit(0)).cast("long").alias("facts"),
+    )
+
+
 # -- the star ------------------------------------------------------------------
 
 STAR_TABLES = ("fact_skills", "dim_skills", "master_dim_job", "dim_job_seniority", "dim_categories")
@@ -196,8 +242,6 @@ def schema_widening_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     import uuid
 
-    from pyspark.sql import functions as F
-
     from skillscope.sources.store import append_widening
 
     store = TableStore.for_source(spark, data_dir)

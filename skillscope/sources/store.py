@@ -89,6 +89,41 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
+    # -- tables kept up by changes ----------------------------------------------------
+    def change(self, name: str, key: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Replace the rows of some keys and return the whole table.
+
+        Only the keys and their new rows are written; rows of other keys stay in the
+        stored version. ``changed`` lays both together. A later call replaces the
+        changes of an earlier one, and a new version of the table voids them.
+        """
+        base = self._changes(name)
+        self.replace(f"{base}/keys", keys.select(key).distinct())
+        self.replace(f"{base}/rows", rows)
+        return self.changed(name, key)
+
+    def changed(self, name: str, key: str) -> DataFrame:
+        """The table's newest version with its changes."""
+        base, table = self._changes(name), self.read(name)
+        if not self.exists(f"{base}/rows"):
+            return table
+        kept = table.join(self.read(f"{base}/keys"), key, "left_anti").select(*table.columns)
+        return kept.unionByName(self.read(f"{base}/rows", table.schema))
+
+    def _changes(self, name: str) -> str:
+        version = self.latest_version(name)
+        if version is None:
+            raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
+        return f"changes/{name}/{version.rsplit('/', 1)[1].removeprefix(_VERSION_PREFIX)}"
+
+    def files_mark(self, paths: list[str]) -> str:
+        """A digest of the names, sizes and times of the files that some tables consist of."""
+        found = []
+        for path in paths:
+            place, files = self._fs_path(path)
+            found += [(str(s.getPath()), s.getLen(), s.getModificationTime()) for s in files.listStatus(place)]
+        return hashlib.md5(repr(sorted(found)).encode("utf-8")).hexdigest()
+
     # -- append-only tables ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.location(name)}/{_APPEND_DIR}")

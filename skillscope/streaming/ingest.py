@@ -91,18 +91,22 @@ def offer_stream_ingest(spark: SparkSession, data_dir: str, root: str) -> DataFr
     """Parse streamed offer pages and upsert one offer per link, the latest good fetch winning.
 
     Rows may arrive late or twice, in any batch: the latest fetch wins however
-    late it comes, so no row has to be dropped for its age. Rejected fetches are
-    kept per batch, so a replayed batch rewrites its own rejects.
+    late it comes, so no row has to be dropped for its age. A latest fetch without a
+    title takes its offer away, whichever of the two arrives first. Rejected fetches
+    are kept per batch, so a replayed batch rewrites its own rejects.
     """
     offers = {field.name: field for field in SCHEMAS["job_offers"].fields}
-    fetch = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("url", T.StringType())]
+    fetch = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("url", T.StringType()),
+             T.StructField("mark", T.LongType()), T.StructField("titled", T.BooleanType())]
     schema = T.StructType([*fetch, *[offers[name] for name in STREAM_OFFER_COLUMNS]])
-    sink = KeyedSink(spark, f"{root}/offers", schema, "job_link", [F.col("fetched_at").desc(), F.col("url"), F.col("_batch")])
+    sink = KeyedSink(spark, f"{root}/offers", schema, "job_link",
+                     [F.col("fetched_at").desc(), F.col("mark"), F.col("url"), F.col("_batch")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fetches = batch.select("url", "fetched_at", "status", "html").checkpoint()
         ex.page_rejects(fetches).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-        sink.add(ex.offer_rows(ex.parsed_offer_pages(fetches), keep=("fetched_at", "url")), batch_id)
+        parsed = ex.parsed_offer_pages(fetches, untitled=True)
+        sink.add(ex.offer_rows(parsed, keep=("fetched_at", "url", "mark", "titled")), batch_id)
 
     run_available(file_stream(spark, data_dir, "offer_pages"), handle, f"{root}/_checkpoint")
-    return sink.read().select(*STREAM_OFFER_COLUMNS)
+    return sink.read().where("titled").select(*STREAM_OFFER_COLUMNS)

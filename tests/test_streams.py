@@ -66,3 +66,22 @@ def ingest_all(spark, folder):
     data = str(folder / "in")
     links = ingest.link_stream_dedupe(spark, data, str(folder / "links"))
     return links, ingest.offer_stream_ingest(spark, data, str(folder / "offers"))
+
+
+def test_later_page_without_title_takes_the_offer_away(spark, tmp_path):
+    """Made-up pages: the offer goes whichever of its two fetches arrives first."""
+    from datetime import datetime
+
+    titled = "<h1>Data engineer</h1>"
+    for name, order in (("early", (1, 2)), ("late", (2, 1))):
+        folder = tmp_path / name / "offer_pages.parquet"
+        folder.mkdir(parents=True)
+        for at, hour in enumerate(order):
+            page = titled if hour == 1 else "<p>gone</p>"
+            rows = [("https://jobs.example.net/pl/job/a-abcdefgh", datetime(2026, 1, 5, hour), 200, page),
+                    ("https://jobs.example.net/pl/job/b-abcdefgi", datetime(2026, 1, 5, hour), 200, titled)]
+            frame = pd.DataFrame(rows, columns=["url", "fetched_at", "status", "html"])
+            table = pa.Table.from_pandas(frame, schema=to_arrow_schema(SCHEMAS["offer_pages"]), preserve_index=False)
+            pq.write_table(table, folder / f"part-{at}.parquet")
+            got = ingest.offer_stream_ingest(spark, str(tmp_path / name), str(tmp_path / name / "out"))
+        assert [row["job_link"] for row in got.collect()] == ["/pl/job/b-abcdefgi"]
