@@ -28,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,7 +163,7 @@ def market_scope(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-BITS = 63  # skills per word of a mask
+BITS = 62  # skills per word of a mask; one more bit would overflow
 
 
 def _bits(mask: Column, first: int) -> Column:
@@ -180,7 +182,8 @@ class OfferIndex:
         # As many names as the vocabulary has, rarest first.
         self.skills = [row["skill"] for row in counts.orderBy("count", "skill").collect()]
         self.words = [f"word{at}" for at in range(-(-len(self.skills) // BITS))]
-        self.patterns = patterns.withColumns({"places": self._places("features"), **self._masks("features")})
+        self.patterns = patterns.select("pattern_id", "segment", "seniority", "n", "weight", self._places("features").alias("places"),
+                                        *[mask.alias(word) for word, mask in self._masks("features").items()]).persist()
         singles = patterns.where(F.col("n") == 1).select("segment", "seniority", F.col("features")[0].alias("skill"), "weight")
         self.singles = cumulative_by_level(singles, "weight", ["skill"]).persist()
 
@@ -198,34 +201,50 @@ class OfferIndex:
                                       lambda mask, skill: mask.bitwiseOR(F.element_at(bits, skill)))
         return masks
 
-    def pairs(self, profiles: DataFrame, spare: int) -> DataFrame:
-        """Eligible (profile, pattern) pairs with m >= 1 and 2m >= n - ``spare``: n, m, weight and missing skills.
+    def _eligible(self, profiles: DataFrame, place: Column, filed: Column) -> DataFrame:
+        """Profiles beside the eligible patterns that are filed under one of their places, with m.
 
-        With ``spare`` = -1 these are the offers that fit, with 1 also those that one
-        skill opens. Eligible means that the pattern's level is at most the profile's and
-        its segment is wanted, or that the profile wants the whole market.
+        Eligible means that the pattern's level is at most the profile's and its segment
+        is wanted, or that the profile wants the whole market.
         """
-        own = profiles.select("profile_id", "level", "segs", F.explode(self._places("skills")).alias("place"),
+        own = profiles.select("profile_id", "level", "segs", place.alias("place"),
                               *[mask.alias(f"own_{word}") for word, mask in self._masks("skills").items()])
         own = own.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
-        needed = F.greatest(F.lit(1), F.ceil((F.col("n") - spare) / 2))
-        filed = self.patterns.select("pattern_id", "segment", "seniority", "n", "weight", *self.words,
-                                     F.explode(F.slice("places", 1, (F.col("n") - needed + 1).cast("int"))).alias("place"))
-        filed = filed.withColumn("bucket", F.pmod("pattern_id", F.lit(self.buckets)).cast("int"))
-        joined = own.join(filed, ["place", "bucket"]).where(
+        rows = self.patterns.select("pattern_id", "segment", "seniority", "n", "weight", *self.words, F.explode(filed).alias("place"))
+        rows = rows.withColumn("bucket", F.pmod("pattern_id", F.lit(self.buckets)).cast("int"))
+        m = F.lit(0)
+        for word in self.words:
+            m = m + F.bit_count(F.col(word).bitwiseAND(F.col(f"own_{word}")))
+        return own.join(rows, ["place", "bucket"]).where(
             (F.col("seniority") <= F.col("level"))
             & (F.col("segs").isNull() | F.coalesce(F.array_contains("segs", F.col("segment")), F.lit(False)))
-        )
-        m, rarest = F.lit(0), F.lit(True)
+        ).withColumn("m", m)
+
+    def _missing(self) -> Column:
+        """Places of the skills that a pattern asks for and the profile beside it lacks."""
+        places = [_bits(F.col(word).bitwiseAND(F.bitwise_not(F.col(f"own_{word}"))), at * BITS) for at, word in enumerate(self.words)]
+        return F.concat(*places) if places else F.array().cast("array<int>")
+
+    def _named(self, weights: DataFrame) -> DataFrame:
+        summed = weights.groupBy("profile_id", "place").agg(F.sum("weight").alias("weight"))
+        return summed.select("profile_id", F.get(string_array(self.skills), F.col("place")).alias("skill"), "weight")
+
+    def pairs(self, profiles: DataFrame, spare: int) -> DataFrame:
+        """Eligible (profile, pattern) pairs with m >= 1 and 2m >= n - ``spare``, each once.
+
+        With ``spare`` = -1 these are the offers that fit, with 1 also those that one
+        skill opens.
+        """
+        needed = F.greatest(F.lit(1), F.ceil((F.col("n") - spare) / 2))
+        rarest = F.slice("places", 1, (F.col("n") - needed + 1).cast("int"))
+        met = self._eligible(profiles, F.explode(self._places("skills")), rarest)
+        first = F.lit(True)
         for at, word in enumerate(self.words):
-            common = F.col(word).bitwiseAND(F.col(f"own_{word}"))
-            m = m + F.bit_count(common)
-            # Bits below the skill that the pair met on.
+            # No common skill is rarer than the one that the pair met on.
             below = F.least(F.greatest(F.col("place") - at * BITS, F.lit(0)), F.lit(BITS))
-            rarest &= common.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), below) - 1) == 0
-        missing = [F.col(word).bitwiseAND(F.bitwise_not(F.col(f"own_{word}"))).alias(f"missing_{word}") for word in self.words]
-        found = joined.where(rarest).select("profile_id", "pattern_id", "n", "weight", m.alias("m"), *missing)
-        return found.where(2 * F.col("m") >= F.col("n") - spare)
+            rarer = F.call_function("shiftleft", F.lit(1).cast("long"), below) - 1
+            first &= F.col(word).bitwiseAND(F.col(f"own_{word}")).bitwiseAND(rarer) == 0
+        return met.where(first & (2 * F.col("m") >= F.col("n") - spare))
 
     def fits(self, profiles: DataFrame) -> DataFrame:
         """Fitting eligible offers per profile (profiles without any are absent)."""
@@ -238,11 +257,7 @@ class OfferIndex:
         one skill that it lacks from their counts.
         """
         near = self.pairs(profiles, 1).where(2 * F.col("m") <= F.col("n"))
-        places = [_bits(F.col(f"missing_{word}"), at * BITS) for at, word in enumerate(self.words)]
-        places = F.concat(*places) if places else F.array().cast("array<int>")
-        lacking = near.select("profile_id", "weight", F.explode(places).alias("place"))
-        gained = lacking.groupBy("profile_id", "place").agg(F.sum("weight").alias("weight"))
-        named = gained.select("profile_id", F.get(string_array(self.skills), F.col("place")).alias("skill"), "weight")
+        named = self._named(near.select("profile_id", "weight", F.explode(self._missing()).alias("place")))
         keys, counts = profile_keys(profiles), self.singles
         on = [keys["whole"] == counts["whole"], keys["segment"].eqNullSafe(counts["segment"]), keys["level"] == counts["level"]]
         lone = keys.join(F.broadcast(counts), on).where(~F.array_contains("skills", F.col("skill")))
@@ -250,6 +265,21 @@ class OfferIndex:
         return rows.groupBy("profile_id", "skill").agg(F.sum("weight").cast("bigint").alias("offers_gained"))
 
 
+    def flips_moved(self, picks: DataFrame) -> DataFrame:
+        """How ``flips`` of the other skills change when each profile adds its ``pick`` to ``skills``.
+
+        Only patterns that ask for the pick change: those that were one skill short fit
+        now, and others come to be one skill short.
+        """
+        place = F.array_position(string_array(self.skills), F.col("pick")).cast("int") - 1
+        met = self._eligible(picks, place, F.col("places"))
+        short = lambda m: (F.col("n") - 2 * m).isin(0, 1).cast("int")
+        met = met.withColumn("change", short(F.col("m") + 1) - short(F.col("m"))).where("change <> 0")
+        left = met.select("profile_id", (F.col("weight") * F.col("change")).alias("weight"), F.col("place").alias("picked"),
+                          F.explode(self._missing()).alias("place"))
+        return self._named(left.where("place <> picked")).withColumnRenamed("weight", "offers_gained")
+
+
 def reach(profiles: DataFrame, vectors: DataFrame, buckets: int = 8, index: OfferIndex | None = None) -> DataFrame:
     """Market size, fitting offers and reach = fits / N (NULL for an empty market)."""
     scope = market_scope(profiles, vectors)
@@ -285,20 +315,91 @@ def next_skill(profiles: DataFrame, vectors: DataFrame, buckets: int = 8) -> Dat
     )
 
 
+# Shapes of offers that each task may hold at once, about 100 bytes each.
+SHAPES_IN_TASK = 50_000
+
+STEP_COLUMNS = "profile_id bigint, step int, skill string, fits bigint, gained bigint, market_size bigint"
+
+
+def _steps_in_tasks(state: DataFrame, index: OfferIndex, vocabulary: Sequence[str], steps: int) -> DataFrame:
+    """The added skills of each profile, found by tasks that hold all shapes of offers."""
+    rows = index.patterns.select("segment", "seniority", "n", "weight", "places").toPandas()
+    names = sorted({*vocabulary, *index.skills})
+    offered = np.array([name in set(vocabulary) for name in names])
+    place = {name: at for at, name in enumerate(names)}
+    asks = np.zeros((len(rows), len(names)), np.float32)
+    for row, places in enumerate(rows["places"]):
+        asks[row, [place[index.skills[at]] for at in places]] = 1
+    segment, level, size, weight = (rows[c].to_numpy() for c in ("segment", "seniority", "n", "weight"))
+
+    def walk(profile) -> list[tuple]:
+        eligible = level <= profile.level
+        if profile.segs is not None:
+            eligible &= np.isin(segment.astype(str), list(profile.segs))
+        shapes, n, w = asks[eligible], size[eligible], weight[eligible]
+        held = np.isin(names, list(profile.skills))
+        m, fits, found = shapes @ held.astype(np.float32), profile.fits, []
+        for step in range(1, steps + 1):
+            short = np.isin(n - 2 * m, (0, 1)) & (n > 0)
+            gained = np.where(held | ~offered, -1, w[short] @ shapes[short].astype(np.int64))
+            pick = int(gained.argmax())
+            if gained[pick] < 0 or fits + gained[pick] == 0:
+                break
+            fits += int(gained[pick])
+            held[pick] = True
+            m = m + shapes[:, pick]
+            found.append((profile.profile_id, step, names[pick], fits, int(gained[pick]), profile.market_size))
+        return found
+
+    def walk_all(batches):
+        for batch in batches:
+            yield pd.DataFrame([row for profile in batch.itertuples() for row in walk(profile)], columns=columns)
+
+    columns = [column.split()[0] for column in STEP_COLUMNS.split(", ")]
+    return state.repartition(state.sparkSession.sparkContext.defaultParallelism).mapInPandas(walk_all, STEP_COLUMNS)
+
+
+def _steps_together(state: DataFrame, index: OfferIndex, vocabulary: Sequence[str], steps: int) -> DataFrame:
+    """The added skills of each profile; all profiles advance together, however many shapes there are.
+
+    The per-profile state is checkpointed to the shared checkpoint folder after each
+    step, so the plan stays short and a lost executor recomputes one step only.
+    """
+    vocab = string_array(sorted(vocabulary))
+    added = state.sparkSession.createDataFrame([], STEP_COLUMNS)
+    flips = index.flips(state).checkpoint()
+    for step in range(1, steps + 1):
+        best = flips.where(F.col("offers_gained") > 0).groupBy("profile_id").agg(
+            F.min_by(F.col("skill"), F.struct(-F.col("offers_gained"), F.col("skill"))).alias("best"),
+            F.max("offers_gained").alias("best_gain"),
+        )
+        picked = state.join(best, "profile_id", "left").select(
+            "profile_id", "level", "segs", "market_size", "skills", "fits", F.coalesce("best_gain", F.lit(0)).alias("gained"),
+            F.coalesce("best", F.array_min(F.array_except(vocab, "skills"))).alias("pick"),
+        )
+        picked = picked.withColumn("fits", F.col("fits") + F.col("gained")).where(F.col("pick").isNotNull() & (F.col("fits") > 0)).checkpoint()
+        added = added.unionByName(picked.select("profile_id", F.lit(step).alias("step"), F.col("pick").alias("skill"), "fits", "gained", "market_size"))
+        if step == steps or picked.isEmpty():
+            break
+        kept = flips.join(picked.select("profile_id", "pick"), "profile_id").where(F.col("skill") != F.col("pick"))
+        moved = kept.select("profile_id", "skill", "offers_gained").unionByName(index.flips_moved(picked))
+        flips = moved.groupBy("profile_id", "skill").agg(F.sum("offers_gained").alias("offers_gained")).checkpoint()
+        state = picked.withColumn("skills", F.array_sort(F.array_union("skills", F.array("pick"))))
+    return added
+
+
 def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vocabulary: Sequence[str],
-                steps: int = 30, buckets: int = 8) -> DataFrame:
+                steps: int = 30, buckets: int = 8, shapes_in_task: int = SHAPES_IN_TASK) -> DataFrame:
     """Greedy paths: at each step add the skill giving the highest reach.
 
-    All profiles advance together, one aggregation per step. Ties go to the
-    smallest name; when no skill raises reach, the smallest unheld skill is
-    added at zero gain. A profile stops after ``steps`` additions, when no
-    vocabulary skill is left, or when the best reach is zero. The small
-    per-profile state is checkpointed to the shared checkpoint folder after
-    each step, so the plan stays short and a lost executor recomputes one
-    step only.
+    Ties go to the smallest name; when no skill raises reach, the smallest unheld
+    skill is added at zero gain. A profile stops after ``steps`` additions, when no
+    vocabulary skill is left, or when the best reach is zero. While the market has at
+    most ``shapes_in_task`` different shapes of offers, each task walks its own
+    profiles' paths; beyond that all profiles take each step together. Both give the
+    same paths.
     """
     index = OfferIndex(vectors, buckets)
-    vocab = string_array(sorted(vocabulary))
     start = reach(profiles, vectors, index=index).join(profiles, "profile_id").select(
         "profile_id", "level", "segs", "skills", "market_size", "fits"
     )
@@ -309,35 +410,12 @@ def career_path(spark: SparkSession, profiles: DataFrame, vectors: DataFrame, vo
         F.lit(0.0).alias("gain"),
     ).select("profile_id", "step", "pos", "skill", "reach", F.when(F.col("reach").isNotNull(), F.col("gain"))
              .alias("gain"))
-    added: list[DataFrame] = []
     state = start.where(F.col("market_size") > 0)
-    for step in range(1, steps + 1):
-        flips = index.flips(state).where(F.col("offers_gained") > 0)
-        best = flips.groupBy("profile_id").agg(
-            F.min_by(F.col("skill"), F.struct(-F.col("offers_gained"), F.col("skill"))).alias("best"),
-            F.max("offers_gained").alias("best_gain"),
-        )
-        nxt = state.join(best, "profile_id", "left").withColumn(
-            "pick", F.coalesce(F.col("best"), F.array_min(F.array_except(vocab, F.col("skills"))))
-        ).withColumn("gained", F.coalesce(F.col("best_gain"), F.lit(0)))
-        nxt = nxt.where(F.col("pick").isNotNull() & ((F.col("fits") + F.col("gained")) > 0))
-        nxt = nxt.select(
-            "profile_id", "level", "segs", "market_size",
-            F.array_sort(F.array_union(F.col("skills"), F.array(F.col("pick")))).alias("skills"),
-            (F.col("fits") + F.col("gained")).alias("fits"),
-            F.col("pick"), F.col("gained"),
-        ).checkpoint()
-        added.append(nxt.select(
-            "profile_id", F.lit(step).alias("step"), F.lit(0).alias("pos"), F.col("pick").alias("skill"),
-            (F.col("fits") / F.col("market_size")).alias("reach"),
-            (F.col("gained") / F.col("market_size")).alias("gain"),
-        ))
-        state = nxt.select("profile_id", "level", "segs", "skills", "market_size", "fits")
-        if state.isEmpty() or step == steps:
-            break
-    rows = first
-    for part in added:
-        rows = rows.unionByName(part)
+    walk = _steps_in_tasks if index.patterns.count() <= shapes_in_task else _steps_together
+    rows = first.unionByName(walk(state, index, vocabulary, steps).select(
+        "profile_id", "step", F.lit(0).alias("pos"), "skill",
+        (F.col("fits") / F.col("market_size")).alias("reach"), (F.col("gained") / F.col("market_size")).alias("gain"),
+    ))
     from pyspark.sql import Window
 
     w = Window.partitionBy("profile_id").orderBy("step", "pos")

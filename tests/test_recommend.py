@@ -73,8 +73,10 @@ def _random_market(rng, n_offers, vocab, segments):
     return offers, segs_of
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_reach_and_next_skill_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, bits", [(1, 62), (2, 3), (3, 1)])
+def test_reach_and_next_skill_match_brute_force(spark, monkeypatch, seed, bits):
+    # Few bits per word spread the skills over several words.
+    monkeypatch.setattr(rc, "BITS", bits)
     rng = random.Random(seed)
     vocab = list("ABCDEFG")
     segments = ["s1", "s2", "s3"]
@@ -104,25 +106,26 @@ def test_reach_and_next_skill_match_brute_force(spark, seed):
     assert got_next == want_next
 
 
-def test_career_path_matches_greedy_brute_force(spark):
+@pytest.mark.parametrize("shapes_in_task", [0, 1000])
+def test_career_path_matches_greedy_brute_force(spark, shapes_in_task):
     rng = random.Random(7)
     vocab = list("ABCDEF")
     offers, segs_of = _random_market(rng, 80, vocab, ["s1"])
-    profiles = [(pid, rng.randint(3, 9), sorted(rng.sample(vocab, rng.randint(0, 2))), None) for pid in range(8)]
+    profiles = [(pid, rng.randint(3, 9), sorted(rng.sample(vocab, rng.randint(0, 2))), rng.choice([None, ["s1"]])) for pid in range(8)]
     got = {}
     for r in rc.career_path(spark, _profiles(spark, profiles), _vectors(spark, offers, segs_of), vocab,
-                            steps=4, buckets=2).collect():
+                            steps=4, buckets=2, shapes_in_task=shapes_in_task).collect():
         got.setdefault(r["profile_id"], []).append((r["seq"], r["step"], r["skill"]))
-    for pid, level, skills, _ in profiles:
-        n, f = _brute(offers, segs_of, level, skills, None)
+    for pid, level, skills, segs in profiles:
+        n, f = _brute(offers, segs_of, level, skills, segs)
         want = [(i + 1, 0, s) for i, s in enumerate(skills)]
         held = list(skills)
         for step in range(1, 5):
             left = [s for s in vocab if s not in held]
             if not left:
                 break
-            best = max(left, key=lambda s: (_brute(offers, segs_of, level, held + [s], None)[1], -ord(s)))
-            best_fits = _brute(offers, segs_of, level, held + [best], None)[1]
+            best = max(left, key=lambda s: (_brute(offers, segs_of, level, held + [s], segs)[1], -ord(s)))
+            best_fits = _brute(offers, segs_of, level, held + [best], segs)[1]
             if best_fits == 0:
                 break
             held.append(best)
