@@ -34,6 +34,12 @@ def file_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has written to a path yet."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
 class KeyedSink:
     """A Parquet table that grows batch by batch and is read as one row per key."""
 
@@ -41,21 +47,21 @@ class KeyedSink:
         self.spark, self.path, self.key, self.first = spark, path, key, first
         self.schema = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The first row of each key by the sink's order."""
         place = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.first))
         return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's own winners; a replay stores equal rows again, which changes no answer."""
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("long")).select(*self.schema.fieldNames())
-        self._winners(rows).write.mode("append").parquet(self.path)
+        self.winners(rows).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """One row per key: the first by the sink's order among all batches."""
-        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        if not written(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self._winners(self.spark.read.schema(self.schema).parquet(self.path))
+        return self.winners(self.spark.read.schema(self.schema).parquet(self.path))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
