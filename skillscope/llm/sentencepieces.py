@@ -27,8 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-WORDS_KEPT = 300_000
-PAIRS_KEPT = 1_000_000
+# Searches kept by each worker, about 150 and 100 bytes each.
+WORDS_KEPT = 100_000
+PAIRS_KEPT = 500_000
+# Numbers from here on stand for characters that are no pieces.
+CHARACTERS = 1 << 24
 ROWS_PER_BATCH = 512
 
 
@@ -62,8 +65,9 @@ class Codec:
             if piece.strip(SPACE) and len(piece) > 1:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.space = self._number(SPACE)
         self.earlier: dict[str, bytes] = {}
         self.units = re.compile(self._unit_pattern())
 
@@ -92,9 +96,12 @@ class Codec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _number(self, piece: str) -> int:
+        return self.ids.get(piece, CHARACTERS + ord(piece[0]))
+
     def compatible(self, left: str, right: str) -> bool:
         """Whether two pieces stay apart when their joined text is merged anew."""
-        key = (left, right)
+        key = (self._number(left) << 32 | self._number(right)) if left else ~self._number(right)
         known = self.pairs.get(key)
         if known is None:
             if len(self.pairs) >= PAIRS_KEPT:
@@ -102,33 +109,37 @@ class Codec:
             known = self.pairs[key] = self.merge(left + right) == ([left, right] if left else [right])
         return known
 
-    def search(self, text: str) -> list[str]:
-        """Pieces of a text by backtracking over longest matches."""
-        size, ids, pairs, compatible = len(text), self.ids, self.pairs, self.compatible
+    def search(self, text: str) -> list[int]:
+        """Pieces of a text, as numbers, by backtracking over longest matches."""
+        size, ids, pairs = len(text), self.ids, self.pairs
         longest = [1] * size
         for end, length in self.automaton.iter(text):
             if length > longest[end - length + 1]:
                 longest[end - length + 1] = length
         failed = bytearray(size + 1)
-        found: list[str] = []
-        at, length, last = 0, longest[0], ""
+        found: list[int] = []
+        starts: list[int] = []
+        at, length = 0, longest[0]
         while at < size:
             while length:
-                piece = text[at : at + length]
-                if not failed[at + length] and (length == 1 or piece in ids):
-                    fits = pairs.get((last, piece))
-                    if fits or fits is None and compatible(last, piece):
-                        break
+                if not failed[at + length]:
+                    number = ids.get(text[at : at + length])
+                    if number is None and length == 1:
+                        number = CHARACTERS + ord(text[at])
+                    if number is not None:
+                        fits = pairs.get(found[-1] << 32 | number if found else ~number)
+                        if fits or fits is None and self.compatible(text[starts[-1] : at] if found else "", text[at : at + length]):
+                            break
                 length -= 1
             if length:
-                found.append(piece)
-                at, last = at + length, piece
+                found.append(number)
+                starts.append(at)
+                at += length
                 length = longest[at] if at < size else 0
             else:
                 failed[at] = 1
-                back = found.pop()
-                at, last = at - len(back), found[-1] if found else ""
-                length = len(back) - 1
+                found.pop()
+                length, at = at - starts[-1] - 1, starts.pop()
         return found
 
     def _spaces(self, count: int) -> list[int]:
@@ -150,24 +161,31 @@ class Codec:
                     before[after[left]] = left
                 offer(before[left], left)
                 offer(left, after[left])
-        return [i for size in sizes if size for i in self._piece(SPACE * size)]
-
-    def _piece(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.byte_ids.get(b, self.unknown) for b in piece.encode("utf-8", "replace")]
+        return self._ids([self._number(SPACE * size) for size in sizes if size])
+
+    def _ids(self, numbers: list[int]) -> list[int]:
+        """Numbers of a search as ids; a character without a piece becomes its bytes."""
+        if max(numbers, default=0) < CHARACTERS:
+            return numbers
+        found: list[int] = []
+        for number in numbers:
+            if number < CHARACTERS:
+                found.append(number)
+            else:
+                found += [self.byte_ids.get(b, self.unknown) for b in chr(number - CHARACTERS).encode("utf-8", "replace")]
+        return found
 
     def _unit(self, unit: str) -> list[int]:
         body = unit.lstrip(SPACE)
         spaces = len(unit) - len(body)
         if not body:
             return self._spaces(spaces)
-        pieces = self.search(SPACE + body if spaces else body)
-        if spaces and pieces[0] == SPACE:
-            pieces = pieces[1:]
+        numbers = self.search(unit[spaces - 1 :] if spaces else unit)
+        if spaces and numbers[0] == self.space:
+            numbers = numbers[1:]
         elif spaces:
             spaces -= 1
-        return self._spaces(spaces) + [i for piece in pieces for i in self._piece(piece)]
+        return self._spaces(spaces) + self._ids(numbers) if spaces else self._ids(numbers)
 
     def packed(self, text: str | None) -> bytes:
         """Ids of a text as 32-bit integers; null and empty texts have none."""
