@@ -26,21 +26,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, dtype=np.uint64)
+def _new_powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+@lru_cache(maxsize=2)
+def _kept_powers(base: int) -> np.ndarray:
+    return _new_powers(base, BATCH_BYTES + 1)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a number. Workers keep those for a usual batch, not those for a longer text."""
+    return _kept_powers(base)[:count] if count <= BATCH_BYTES + 1 else _new_powers(base, count)
+
+
 class Substrings:
     """Hashes of any substrings of a byte array, each from two running sums."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(22, int(len(data) + 1).bit_length())
-        self.inverse = _powers(BASE_INVERSE, bits)
+        self.inverse = _powers(BASE_INVERSE, len(data) + 1)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_CODES[data] * _powers(BASE, bits)[: len(data)], out=self.sums[1:])
+        np.cumsum(BYTE_CODES[data] * _powers(BASE, len(data) + 1)[:-1], out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
