@@ -111,23 +111,31 @@ def search(
 
     ``is_query`` is a condition on ``key``; all rows but the query's own are
     candidates. Ties go to the smaller key. Null and zero vectors, those with null
-    or non-finite components, those without a key, and those of another length
-    than most take no part. Repeated rows count once; of several vectors under one
+    or non-finite components and those without a key take no part. Vectors of one
+    length are searched among themselves. Repeated rows count once; of several vectors under one
     key the first in order counts. A table of few rows is searched in full.
     """
     rows = plain_rows(df, key, vector).where(F.col("id").isNotNull() & usable(F.col("vector")))
     rows = stored(rows.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
-    sizes = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    result = f"query_id long, rank int, {key} long, score double"
-    if sizes is None:
-        return df.sparkSession.createDataFrame([], result)
-    rows = rows.where(F.size("vector") == sizes["width"])
-    share = min(1.0, sample_rows / sizes["count"])
+    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()
+    found = df.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+    for width, total in widths:
+        alike = rows.where(F.size("vector") == width)
+        found = found.union(_search_alike(alike, width, total, is_query, neighbours, recall, list_rows, sample_rows, chunk_rows, columns, slack, seed, key))
+    return found
+
+
+def _search_alike(
+    rows: DataFrame, width: int, total: int, is_query: Column, neighbours: int, recall: float, list_rows: int,
+    sample_rows: int, chunk_rows: int, columns: int, slack: float, seed: int, key: str,
+) -> DataFrame:
+    """The search among vectors of one length."""
+    share = min(1.0, sample_rows / total)
     sample = rows.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("id").toPandas()
-    lists = max(1, min(len(sample) // 20, sizes["count"] // list_rows, 4096))
+    lists = max(1, min(len(sample) // 20, total // list_rows, 4096))
     index = fit_index(unit(matrix(sample["vector"])), lists, neighbours, recall, seed) if len(sample) else None
     if index is None:
-        index = Index(np.zeros((1, sizes["width"])), 1, np.eye(sizes["width"]))
+        index = Index(np.zeros((1, width)), 1, np.eye(width))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -59,3 +59,12 @@ def test_search_finds_neighbours(spark):
     few = search(spark.createDataFrame(rows[:3], SCHEMA), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert search(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_within_each_length_and_ties(spark):
+    rows = [(i, [1.0, 0.0], "x") for i in range(8)] + [(i, [0.0, 1.0, float(i % 2)], "x") for i in range(20, 24)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    found = {}
+    for r in search(df, F.col("vec_id").isin(3, 20)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {3: [0, 1, 2, 4, 5], 20: [22, 21, 23]}
