@@ -74,32 +74,42 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     return number[new], shingle[new]
 
 
+def _marks(number: np.ndarray, shingle: np.ndarray, texts: int) -> dict[str, np.ndarray]:
+    """The size of each text's set and a 128-bit mark that equal sets share."""
+    size = np.bincount(number, minlength=texts)
+    starts = np.cumsum(size) - size
+    found = {"n": size}
+    for name, salt in (("mark", 0), ("mark2", 0x5851F42D4C957F2D)):
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingle ^ np.uint64(salt)))])
+        found[name] = (sums[starts + size] - sums[starts]).astype(np.int64)
+    return found
+
+
 def _describe(words: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The size of each document's set and a 128-bit mark that equal sets share."""
         for batch in batches:
             for part, texts in text_groups(batch["text"]):
-                number, shingle = shingle_sets(texts, words)
-                size = np.bincount(number, minlength=len(texts))
-                starts = np.cumsum(size) - size
-                marks = []
-                for salt in (0, 0x5851F42D4C957F2D):
-                    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingle ^ np.uint64(salt)))])
-                    marks.append((sums[starts + size] - sums[starts]).astype(np.int64))
-                yield pd.DataFrame({"row": batch["row"].to_numpy()[part], "n": size, "mark": marks[0], "mark2": marks[1]})
+                yield pd.DataFrame({"row": batch["row"].to_numpy()[part], **_marks(*shingle_sets(texts, words), len(texts))})
 
     return describe
 
 
 def _deal(words: int, buckets: int):
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """All shingles of the classes' texts, packed by the shingle's bucket."""
+        """All shingles of the texts, packed by the shingle's bucket; of equal sets a task sends one."""
+        sent: set[tuple[int, int]] = set()
         for batch in batches:
-            for part, texts in text_groups(batch["text"]):
+            for _, texts in text_groups(batch["text"]):
                 number, shingle = shingle_sets(texts, words)
+                marks = _marks(number, shingle, len(texts))
+                new = np.zeros(len(texts), bool)
+                for at, pair in enumerate(zip(marks["mark"].tolist(), marks["mark2"].tolist())):
+                    new[at] = pair not in sent
+                    sent.add(pair)
+                number, shingle = number[new[number]], shingle[new[number]]
                 if len(number):
-                    row = batch["row"].to_numpy(np.int64)[part]
-                    yield pack_named((shingle % np.uint64(buckets)).astype(np.int64), number, {"shingle": shingle}, {"row": row})
+                    names = {name: marks[name] for name in ("mark", "mark2")}
+                    yield pack_named((shingle % np.uint64(buckets)).astype(np.int64), number, {"shingle": shingle}, names)
 
     return deal
 
@@ -107,26 +117,33 @@ def _deal(words: int, buckets: int):
 def _shared(homes: int):
     def shared(group: pd.DataFrame) -> pd.DataFrame:
         """Shingles that several classes have, with their number of classes."""
-        row, shingle = np.repeat(unpack(group["row"], "i8"), unpack(group["count"], "i4")), unpack(group["shingle"], "u8")
-        order = np.argsort(shingle)
-        row, shingle = row[order], shingle[order]
+        count, shingle = unpack(group["count"], "i4"), unpack(group["shingle"], "u8")
+        mark, mark2 = (np.repeat(unpack(group[name], "i8"), count) for name in ("mark", "mark2"))
+        order = np.lexsort((mark2, mark, shingle))
+        mark, mark2, shingle = mark[order], mark2[order], shingle[order]
+        # Several tasks may have sent one class.
+        new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (mark[1:] != mark[:-1]) | (mark2[1:] != mark2[:-1])])
+        mark, mark2, shingle = mark[new], mark2[new], shingle[new]
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
         counts = np.diff(np.append(starts, len(shingle)))
         times = np.repeat(counts, counts)
         kept = times > 1
-        row = row[kept]
-        return pack(row % homes, {"row": row, "shingle": shingle[kept], "times": times[kept].astype(np.int64)})
+        mark = mark[kept]
+        return pack(mark % homes, {"mark": mark, "mark2": mark2[kept], "shingle": shingle[kept], "times": times[kept].astype(np.int32)})
 
     return shared
 
 
 def _gather(group: pd.DataFrame) -> pd.DataFrame:
     """Per class its shared shingles from rare to common, and in how many classes each is."""
-    row, shingle, times = unpack(group["row"], "i8"), unpack(group["shingle"], "i8"), unpack(group["times"], "i8")
-    order = np.lexsort((shingle, times, row))
-    row, shingle, times = row[order], shingle[order], times[order]
-    starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])) if len(row) else np.zeros(0, int)
-    return pd.DataFrame({"row": row[starts], "shingles": np.split(shingle, starts[1:]) if len(row) else [], "times": np.split(times, starts[1:]) if len(row) else []})
+    mark, mark2, shingle = (unpack(group[name], "i8") for name in ("mark", "mark2", "shingle"))
+    times = unpack(group["times"], "i4").astype(np.int64)
+    order = np.lexsort((shingle, times, mark2, mark))
+    mark, mark2, shingle, times = mark[order], mark2[order], shingle[order], times[order]
+    new = np.concatenate([[True], (mark[1:] != mark[:-1]) | (mark2[1:] != mark2[:-1])]) if len(mark) else np.zeros(0, bool)
+    starts = np.flatnonzero(new)
+    split = lambda values: np.split(values, starts[1:]) if len(values) else []
+    return pd.DataFrame({"mark": mark[starts], "mark2": mark2[starts], "shingles": split(shingle), "times": split(times)})
 
 
 def small_boundary(costs: list[tuple[int, float, float]]) -> int:
@@ -230,16 +247,16 @@ def similar_documents(
     marks = stored(described.dropDuplicates(["row"]).join(names, "row"), "shingle-counts")
     linkable = marks.where("n > 0 and doc is not null")
     classes = stored(
-        linkable.groupBy("mark", "mark2", "n").agg(F.min(F.struct("doc", "row")).alias("first")).select("mark", "mark2", "n", "first.doc", "first.row"),
+        linkable.groupBy("mark", "mark2", "n").agg(F.min("doc").alias("doc")),
         "shingle-classes",
     )
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, ceil(total / BUCKET_SHINGLES))
-    dealt = docs.join(classes.select("row"), "row", "left_semi").select("row", "text").mapInPandas(_deal(words, buckets), "bucket long, shingle binary, row binary, count binary")
-    shared = dealt.groupBy("bucket").applyInPandas(_shared(buckets), "bucket long, row binary, shingle binary, times binary")
-    gathered = shared.groupBy("bucket").applyInPandas(_gather, "row long, shingles array<long>, times array<long>")
+    dealt = docs.where("doc is not null").select("text").mapInPandas(_deal(words, buckets), "bucket long, shingle binary, mark binary, mark2 binary, count binary")
+    shared = dealt.groupBy("bucket").applyInPandas(_shared(buckets), "bucket long, mark binary, mark2 binary, shingle binary, times binary")
+    gathered = shared.groupBy("bucket").applyInPandas(_gather, "mark long, mark2 long, shingles array<long>, times array<long>")
     needed = F.ceil(F.col("n") * percent / 100).cast("int")
-    sets = gathered.join(classes.select("row", "n", F.col("doc").alias("id")), "row").where(F.size("shingles") >= needed)
+    sets = gathered.join(classes.select("mark", "mark2", "n", F.col("doc").alias("id")), ["mark", "mark2"]).where(F.size("shingles") >= needed)
     sets = stored(sets.select("id", "n", "shingles", "times"), "shingle-sets")
     keys = stored(_keys(sets, needed), "shingle-keys")
     parts = _link(sets, keys, percent)
