@@ -27,10 +27,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Rows count by id and text together, since one id may stand on several texts.
     """
-    rows = docs.dropDuplicates().withColumn("_row", repeats.row_number_of("doc_id", "text"))
-    groups = shingle_join.similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    rows = docs.withColumn("_row", repeats.row_number_of("doc_id", "text"))
+    groups = shingle_join.similar_documents(rows, key="_row").join(rows.select("_row", "doc_id").distinct(), "_row")
     first = groups.groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    kept = rows.join(first, "_row", "left_semi")
+    # The row number stands for the text, so repeated rows go without another shuffle.
+    return kept.dropDuplicates([name for name in kept.columns if name != "text"]).select(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
