@@ -8,7 +8,6 @@ arrays of numbers; Spark deals the rows out by bucket as usual.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,22 +25,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _new_powers(base: int, count: int) -> np.ndarray:
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a number; made anew each time, so that idle workers hold none."""
     steps = np.full(count, base, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
-@lru_cache(maxsize=2)
-def _kept_powers(base: int) -> np.ndarray:
-    return _new_powers(base, BATCH_BYTES + 1)
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of a number. Workers keep those for a usual batch, not those for a longer text."""
-    return _kept_powers(base)[:count] if count <= BATCH_BYTES + 1 else _new_powers(base, count)
-
-
 class Substrings:
     """Hashes of any substrings of a byte array, each from two running sums."""
 

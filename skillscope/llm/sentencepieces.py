@@ -205,6 +205,10 @@ class Codec:
                 self.earlier, self.words = self.words, {}
         return b"".join(found)
 
+    def forget(self) -> None:
+        """Drop kept searches, so that an idle worker does not hold their memory."""
+        self.pairs, self.words, self.earlier = {}, {}, {}
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text without control ids."""
         return array("i", self.packed(text)).tolist()
@@ -276,6 +280,7 @@ def encode_texts(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "
                     offsets.append(len(flat))
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
+        coder.forget()
 
     rows = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
