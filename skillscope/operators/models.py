@@ -82,11 +82,21 @@ def regressor(kind: str, **overrides):
     raise ValueError(f"unknown model family {kind!r}")
 
 
+def compact(rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
+    """The rows stored in as few parts as their number asks for.
+
+    Trees read them once or more per level, and a job over many tiny parts costs more
+    than its work.
+    """
+    kept = rows.checkpoint()
+    return kept.coalesce(max(1, math.ceil(kept.count() / rows_per_task)))
+
+
 def fit_salary_model(train: DataFrame, vocabulary: Sequence[str], kind: str = "forest",
                      **overrides) -> PipelineModel:
     """Vectoriser plus regressor, fitted on market rows (features, seniority, salary_mean)."""
     pipeline = Pipeline(stages=[*vectoriser(vocabulary), regressor(kind, **overrides)])
-    return pipeline.fit(with_level(train))
+    return pipeline.fit(compact(with_level(train).select("features", "seniority_d", LABEL)))
 
 
 def predict(model: PipelineModel, rows: DataFrame, skills: str = "features") -> DataFrame:

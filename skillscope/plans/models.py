@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import VectorAssembler
@@ -378,33 +380,41 @@ def _cv_r2(data: DataFrame, kind: str, points: list[dict], folds: int) -> list[f
     Boosted models that differ only in their number of stages are the first
     stages of the longest one, so one fit scores them all.
     """
-    data = data.withColumn("fold", F.pmod(F.xxhash64("job_id"), F.lit(folds))).cache()
-    scores = [[] for _ in points]
+    data = md.compact(data.withColumn("fold", F.pmod(F.xxhash64("job_id"), F.lit(folds)))).cache()
     if kind == "nearest":
-        for i, point in enumerate(points):
+        scores = []
+        for point in points:
             found = md.neighbour_predictions(data, **point).cache()
-            scores[i] = [_evaluate(found.where(F.col("fold") == f)) for f in range(folds)]
+            scores.append([_evaluate(found.where(F.col("fold") == f)) for f in range(folds)])
             found.unpersist()
-    else:
-        shared = {}
-        for i, point in enumerate(points):
-            same = {k: v for k, v in point.items() if kind != "boosting" or k != "maxIter"}
-            shared.setdefault(tuple(same.items()), []).append(i)
-        for f in range(folds):
-            train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-            for group in shared.values():
-                longest = max((points[i] for i in group), key=lambda p: p.get("maxIter", 0))
-                model = (md.penalised_regressor(train, **longest) if kind == "penalised"
-                         else md.regressor(kind, **longest)).fit(train)
-                if len(group) == 1:
-                    scores[group[0]].append(_evaluate(model.transform(test)))
-                    continue
-                errors = model.evaluateEachIteration(test, "squared")
-                variance = test.agg(F.var_pop(md.LABEL)).first()[0]
-                for i in group:
-                    scores[i].append(1 - errors[points[i]["maxIter"] - 1] / variance if variance else float("nan"))
+        data.unpersist()
+        return [float(np.mean(s)) for s in scores]
+    shared = {}
+    for i, point in enumerate(points):
+        same = {k: v for k, v in point.items() if kind != "boosting" or k != "maxIter"}
+        shared.setdefault(tuple(same.items()), []).append(i)
+
+    def score(fold: int) -> list[float]:
+        train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        found = [float("nan")] * len(points)
+        for group in shared.values():
+            longest = max((points[i] for i in group), key=lambda p: p.get("maxIter", 0))
+            model = (md.penalised_regressor(train, **longest) if kind == "penalised"
+                     else md.regressor(kind, **longest)).fit(train)
+            if len(group) == 1:
+                found[group[0]] = _evaluate(model.transform(test))
+                continue
+            errors = model.evaluateEachIteration(test, "squared")
+            variance = test.agg(F.var_pop(md.LABEL)).first()[0]
+            for i in group:
+                found[i] = 1 - errors[points[i]["maxIter"] - 1] / variance if variance else float("nan")
+        return found
+
+    # The folds' fits do not depend on each other; each is many small jobs in a row.
+    with ThreadPoolExecutor(folds) as pool:
+        scores = list(pool.map(inheritable_thread_target(score), range(folds)))
     data.unpersist()
-    return [float(np.mean(s)) for s in scores]
+    return [float(np.mean(s)) for s in zip(*scores)]
 
 
 def model_screening(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
