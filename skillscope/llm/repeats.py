@@ -13,7 +13,10 @@ Equal windows thus meet in one bucket, wherever they occur.
 1. Segments meet by that smallest hash. One that is equal to a segment of an
    earlier document goes as a whole; one whose hash no other document has stays.
 2. Only the rest, at the edges of copied passages, is compared in detail: the
-   segments' suffixes are sorted, and factors from earlier documents found.
+   segments' suffixes are sorted, and each one's longest previous factor is the
+   longer of what it shares with the nearest entry of an earlier document before
+   it and after it. Factors count up to ``length`` bytes, as longer ones remove
+   no more.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from skillscope.llm.storage import stored
 
 GRAM = 20
 BUCKET_BYTES = 16_000_000
-SPANS = "bucket long, row binary, start binary, size binary"
+SPANS = "bucket long, doc binary, row binary, start binary, size binary"
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -93,35 +96,41 @@ def _sort_out(length: int, homes: int):
         of = np.cumsum(new_meeting) - 1
         shared = (np.minimum.reduceat(doc, groups) != np.maximum.reduceat(doc, groups)) & (np.add.reduceat(new_content.astype(np.int64), groups) > 1)
         wanted = copied | shared[of]
-        kept = order[wanted]
+        owner, kept = doc[wanted], order[wanted]
         size = windows[kept].astype(np.int32) + length - 1
         size = np.where(copied[wanted], size, -size)
-        return pack(row[kept] % homes, {"row": row[kept], "start": start[kept], "size": size.astype(np.int32)})
+        return pack(row[kept] % homes, {"doc": owner, "row": row[kept], "start": start[kept], "size": size.astype(np.int32)})
 
     return sort_out
 
 
-def _spans(spans: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    row, start, size = unpack(spans["row"], "i8"), unpack(spans["start"], "i4").astype(np.int64), unpack(spans["size"], "i4").astype(np.int64)
-    order = np.argsort(row, kind="stable")
-    return row[order], start[order], size[order]
+def _spans(spans: pd.DataFrame, removed: bool) -> tuple[dict[tuple[int, int], slice], np.ndarray, np.ndarray]:
+    """Starts and sizes of the spans to remove, or else to compare, and where those of each (doc, row) are."""
+    doc, row = unpack(spans["doc"], "i8"), unpack(spans["row"], "i8")
+    start, size = unpack(spans["start"], "i4").astype(np.int64), unpack(spans["size"], "i4").astype(np.int64)
+    wanted = np.flatnonzero((size > 0) == removed)
+    order = wanted[np.lexsort((doc[wanted], row[wanted]))]
+    doc, row = doc[order], row[order]
+    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (row[1:] != row[:-1])])) if len(order) else order
+    ends = np.append(first[1:], len(order))
+    places = {(d, r): slice(a, b) for d, r, a, b in zip(doc[first].tolist(), row[first].tolist(), first.tolist(), ends.tolist())}
+    return places, start[order], np.abs(size[order])
 
 
 def _fetch(length: int, buckets: int):
     def fetch(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         """The text of the segments to compare, packed by their meeting hash."""
-        row, start, size = _spans(spans)
-        row, start, size = row[size < 0], start[size < 0], -size[size < 0]
+        places, start, size = _spans(spans, removed=False)
         pieces, docs_of, rows_of, starts_of, sizes_of = [], [], [], [], []
         for doc, own, text in zip(docs["doc"], docs["row"], docs["text"]):
-            a, b = np.searchsorted(row, [own, own + 1])
-            if a < b:
+            if (doc, own) in places:
+                part = places[doc, own]
                 data = (text or "").encode("utf-8", "surrogatepass")
-                pieces += [data[s : s + n] for s, n in zip(start[a:b].tolist(), size[a:b].tolist())]
-                docs_of += [doc] * (b - a)
-                rows_of += [own] * (b - a)
-                starts_of.append(start[a:b])
-                sizes_of.append(size[a:b])
+                pieces += [data[s : s + n] for s, n in zip(start[part].tolist(), size[part].tolist())]
+                docs_of += [doc] * (part.stop - part.start)
+                rows_of += [own] * (part.stop - part.start)
+                starts_of.append(start[part])
+                sizes_of.append(size[part])
         if not pieces:
             return pd.DataFrame({"bucket": [], "doc": [], "row": [], "start": [], "size": [], "bytes": []})
         number, _, _, meeting, _ = segments(pieces, length)
@@ -138,59 +147,98 @@ def _fetch(length: int, buckets: int):
     return fetch
 
 
-def earlier_factors(texts: bytes, sizes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """Positions in joined segments whose longest previous factor has ``length`` bytes or more.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each entry the place of the nearest entry before it with a smaller value, or -1.
 
-    Suffixes are sorted by their first ``length`` bytes, then by document, so all
-    suffixes that share these bytes are neighbours, the earliest document first:
-    it is the previous smaller entry that decides whether the factor is long enough.
+    Minima of blocks of 2, 4, 8, ... entries are searched upwards until a block
+    before the entry holds a smaller value, then downwards to its last such entry.
+    """
+    most = np.iinfo(values.dtype).max
+    lows = [values]
+    while len(lows[-1]) > 1:
+        even = np.append(lows[-1], most) if len(lows[-1]) % 2 else lows[-1]
+        lows[-1] = even
+        lows.append(np.minimum(even[::2], even[1::2]))
+    found = np.full(len(values), -1, dtype=np.int64)
+    entry = np.arange(len(values))
+    block, hits = entry, []
+    for low in lows:
+        hit = (block % 2 == 1) & (low[block - 1] < values[entry])
+        hits.append(entry[hit])
+        found[entry[hit]] = block[hit] - 1
+        entry, block = entry[~hit], block[~hit] // 2
+        entry, block = entry[block > 0], block[block > 0]
+    above = np.zeros(0, dtype=np.int64)
+    for low, own in zip(lows[-2::-1], hits[:0:-1]):
+        above = np.concatenate([above, own])
+        last = 2 * found[above] + 1
+        found[above] = np.where(low[last] < values[above], last, last - 1)
+    return found
+
+
+def _shared_bytes(keys: list[np.ndarray], offsets: list[int], length: int, others: np.ndarray) -> np.ndarray:
+    """How many of its first ``length`` bytes each sorted suffix shares with another one (-1: none)."""
+    shared = np.zeros(len(others), dtype=np.int32)
+    open_ = np.flatnonzero(others >= 0)
+    for key, at in zip(keys, offsets):
+        differ = key[open_] ^ key[others[open_]]
+        equal = 8 - np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), differ, side="right")
+        shared[open_] = at + equal
+        open_ = open_[equal == 8]
+    return np.minimum(shared, length)
+
+
+def previous_factors(texts: bytes, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in joined segments and their longest previous factors, counted up to ``length`` bytes.
+
+    A factor is previous if it also starts in a segment of an earlier document.
+    Suffixes shorter than ``length`` are left out, as they cannot reach it.
     """
     data = np.frombuffer(texts + b"\0" * 8, dtype=np.uint8)
     ends = np.cumsum(sizes)
     counts = sizes - length + 1
     place = np.repeat(ends - sizes, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    doc = np.repeat(docs, counts)
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    offsets = [*range(0, length - 7, 8), length - 8] if length >= 8 else []
+    offsets = [*range(0, length - 7, 8), length - 8]
     keys = [np.ascontiguousarray(words[place + at]).view(">u8")[:, 0].astype(np.uint64) for at in offsets]
-    order = np.lexsort((doc, *keys[::-1]))
-    new = np.zeros(len(order), dtype=bool)
-    new[:1] = True
-    for key in keys:
-        ranked = key[order]
-        new[1:] |= ranked[1:] != ranked[:-1]
-    earliest = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    return np.sort(place[order][doc[order] > earliest])
+    order = np.lexsort(keys[::-1])
+    place, doc = place[order], np.repeat(docs, counts)[order]
+    for at, key in enumerate(keys):
+        keys[at] = key[order]
+    before = _shared_bytes(keys, offsets, length, previous_smaller(doc))
+    behind = previous_smaller(doc[::-1])[::-1]
+    after = _shared_bytes(keys, offsets, length, np.where(behind >= 0, len(doc) - 1 - behind, -1))
+    return place, np.maximum(before, after)
 
 
 def _compare(length: int, homes: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """Passages of the segments that earlier documents hold."""
         doc, row, start, size = unpack(group["doc"], "i8"), unpack(group["row"], "i8"), unpack(group["start"], "i4"), unpack(group["size"], "i4")
-        found = earlier_factors(b"".join(group["bytes"]), size.astype(np.int64), doc, length)
+        place, factor = previous_factors(b"".join(group["bytes"]), size.astype(np.int64), doc, length)
+        found = np.sort(place[factor >= length])
         ends = np.cumsum(size)
         of = np.searchsorted(ends, found, side="right")
         at = found - (ends - size)[of] + start[of]
         new = np.concatenate([[True], (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1)]) if len(at) else np.zeros(0, bool)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(at)) - 1
-        return pack(row[of[first]] % homes, {"row": row[of[first]], "start": at[first].astype(np.int32), "size": (at[last] - at[first] + length).astype(np.int32)})
+        return pack(row[of[first]] % homes, {"doc": doc[of[first]], "row": row[of[first]], "start": at[first].astype(np.int32), "size": (at[last] - at[first] + length).astype(np.int32)})
 
     return compare
 
 
 def _remove(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
     """The documents without the spans' bytes, each once."""
-    docs = docs.drop_duplicates("row")
-    row, start, size = _spans(spans)
-    row, start, size = row[size > 0], start[size > 0], size[size > 0]
+    docs = docs.drop_duplicates(["doc", "row"])
+    places, start, size = _spans(spans, removed=True)
     out: dict[str, list] = {"doc": docs["doc"].tolist(), "row": docs["row"].tolist(), "kept": [], "n_bytes": [], "removed": []}
-    for own, text in zip(docs["row"], docs["text"]):
+    for doc, own, text in zip(docs["doc"], docs["row"], docs["text"]):
         data = (text or "").encode("utf-8", "surrogatepass")
-        a, b = np.searchsorted(row, [own, own + 1])
+        part = places.get((doc, own), slice(0, 0))
         edges = np.zeros(len(data) + 1, dtype=np.int32)
-        np.add.at(edges, start[a:b], 1)
-        np.add.at(edges, start[a:b] + size[a:b], -1)
+        np.add.at(edges, start[part], 1)
+        np.add.at(edges, start[part] + size[part], -1)
         gone = np.concatenate([[False], np.cumsum(edges[:-1]) > 0, [False]])
         starts, ends = np.flatnonzero(~gone[:-1] & gone[1:]), np.flatnonzero(gone[:-1] & ~gone[1:])
         out["kept"].append(np.frombuffer(data, np.uint8)[~gone[1:-1]].tobytes())
@@ -202,7 +250,7 @@ def _remove(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
 def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``row``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (spans of bytes) per document.
 
-    ``row`` is ``row_number_of`` the input row.
+    ``row`` is ``row_number_of`` the input row; key and row together name it.
 
     Documents come in order of an integer key; the first to hold a passage keeps it.
     Passages within one document, or shared by rows with one key, are not repeats.
@@ -237,7 +285,7 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
 
 
 def row_number_of(key: str, text: str) -> Column:
-    """A number that rows of equal key and text share, and no others."""
+    """A number that rows of equal key and text share, and no other row of that key."""
     return F.shiftrightunsigned(F.xxhash64(F.col(key).cast("long"), F.col(text).cast("string")), 1)
 
 
@@ -252,6 +300,7 @@ def without_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
     done = remove_repeats(df, length, key, text).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    rest = done.select(F.col("row").alias("_row"), read("kept").alias("_kept"))
-    rows = df.dropDuplicates().withColumn("_row", row_number_of(key, text)).join(rest, "_row")
+    rest = done.select(F.col(key).alias("_doc"), F.col("row").alias("_of"), read("kept").alias("_kept"))
+    rows = df.dropDuplicates().withColumn("_row", row_number_of(key, text))
+    rows = rows.join(rest, (F.col("_row") == F.col("_of")) & rows[key].cast("long").eqNullSafe(F.col("_doc")))
     return rows.select(*[F.col("_kept").alias(c) if c == text else rows[c] for c in df.columns])

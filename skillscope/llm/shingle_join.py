@@ -89,7 +89,7 @@ def _describe(words: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, texts in text_groups(batch["text"]):
-                yield pd.DataFrame({"row": batch["row"].to_numpy()[part], **_marks(*shingle_sets(texts, words), len(texts))})
+                yield pd.DataFrame({"row": batch["row"].to_numpy()[part], "doc": batch["doc"].to_numpy()[part], **_marks(*shingle_sets(texts, words), len(texts))})
 
     return describe
 
@@ -241,10 +241,11 @@ def similar_documents(
     """
     docs = df.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     docs = docs.withColumn("row", F.shiftrightunsigned(F.xxhash64("doc", "text"), 1))
-    described = docs.select("row", "text").mapInPandas(_describe(words), "row long, n long, mark long, mark2 long")
-    # The description follows its row; ids are joined from the narrow side only.
-    names = docs.select("row", "doc").dropDuplicates(["row"])
-    marks = stored(described.dropDuplicates(["row"]).join(names, "row"), "shingle-counts")
+    # Ids pass through Python as text, since a column with nulls would turn into floating-point numbers.
+    described = docs.select("row", F.col("doc").cast("string").alias("doc"), "text").mapInPandas(
+        _describe(words), "row long, doc string, n long, mark long, mark2 long"
+    )
+    marks = stored(described.dropDuplicates(["row", "doc"]).withColumn("doc", F.col("doc").cast("long")), "shingle-counts")
     linkable = marks.where("n > 0 and doc is not null")
     classes = stored(
         linkable.groupBy("mark", "mark2", "n").agg(F.min("doc").alias("doc")),

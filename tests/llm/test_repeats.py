@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from skillscope.llm import repeats
-from skillscope.llm.repeats import remove_repeats, without_repeats
+from skillscope.llm.repeats import previous_factors, previous_smaller, remove_repeats, without_repeats
 
 
 def _brute(rows, length):
@@ -45,3 +48,30 @@ def test_missing_keys_and_empty_table(spark):
     assert sorted((str(r.doc_id), len(r.kept)) for r in remove_repeats(df).collect()) == [("1", len(text)), ("2", 0), ("None", len(text))]
     assert remove_repeats(df.limit(0)).count() == 0
     assert sorted(str(r.doc_id) for r in without_repeats(df).collect()) == ["1", "None"]
+
+
+def test_nearest_smaller_entries():
+    rng = np.random.default_rng(4)
+    cases = [rng.integers(0, high, n) for n in range(40) for high in (1, 3, 50)] + [np.arange(33), np.arange(33)[::-1].copy()]
+    for values in cases:
+        want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(len(values))]
+        assert previous_smaller(values).tolist() == want
+
+
+def test_factors_equal_longest_earlier_matches():
+    rng = random.Random(3)
+    for length in (8, 11, 20):
+        pieces = [bytes(rng.choice(b"ab") for _ in range(rng.randint(length, 40))) for _ in range(30)]
+        docs = np.array([rng.randrange(9) for _ in pieces])
+        place, factor = previous_factors(b"".join(pieces), np.array([len(p) for p in pieces]), docs, length)
+        windows = [(d, p[i : i + length]) for d, p in zip(docs, pieces) for i in range(len(p) - length + 1)]
+        same = lambda a, b: next((i for i in range(length) if a[i] != b[i]), length)
+        want = [max((same(own, other) for e, other in windows if e < d), default=0) for d, own in windows]
+        assert factor[np.argsort(place)].tolist() == want
+
+
+def test_documents_with_one_row_number_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "row_number_of", lambda key, text: F.lit(7).cast("long"))
+    one, two = "the first text of two, which is longer than fifty bytes in all", "another text that no document before it has in whole or part"
+    df = spark.createDataFrame([(1, one), (2, two), (3, one + two)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in without_repeats(df).collect()) == [(1, one), (2, two)]
