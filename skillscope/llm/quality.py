@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skillscope.llm.storage import stored
 
+BLANK = " \t\n\x0b\f\r"
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, is above, threshold), all of which must hold
 
 
@@ -28,14 +29,16 @@ def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics of a whole text by name; a null text counts as empty.
 
     Shares do not depend on the length of a text, so long and short documents of
-    one kind look alike.
+    one kind look alike. Words end at any white space, so line breaks count as spaces do.
     """
     whole = F.coalesce(text, F.lit(""))
-    words = F.split(whole, " ")
+    words = F.split(F.btrim(whole, F.lit(BLANK)), f"[{BLANK}]+")
     count, chars = F.size(words).cast("double"), F.length(whole).cast("double")
     share = lambda pattern: F.length(F.regexp_replace(whole, pattern, "")) / F.greatest(chars, F.lit(1.0))
     return {
+        "letters": share(r"\P{L}+"),
         "capitals": share(r"[^\p{Lu}]+"),
+        "digits": share(r"\P{N}+"),
         "symbols": share(r"[\p{L}\p{N}\s.,;:'\"()?-]+"),
         "word_length": chars / count,
         "repetition": F.log1p(count) / F.log1p(F.size(F.array_distinct(words)).cast("double")),

@@ -1,8 +1,10 @@
 """The rule ensemble: held-out accuracy, rule extraction and odd rows."""
 
+from math import exp
+
 from pyspark.sql import functions as F
 
-from skillscope.llm.quality import fit_rules, score_quality, tree_rules
+from skillscope.llm.quality import fit_rules, score_quality, text_statistics, tree_rules
 
 PLAIN = "The committee met on Monday, and it agreed to build a bridge over the river near number {}. "
 
@@ -20,6 +22,24 @@ def test_held_out_accuracy(spark):
     assert scored.where((F.col("quality_score") >= 0.5).cast("int") != F.col("label")).count() <= 2
 
 
+def test_line_breaks_count_as_spaces(spark):
+    docs = spark.createDataFrame([(i, _text(i), i % 2) for i in range(400)], "doc_id long, text string, label int")
+    model = fit_rules(docs)
+    broken = docs.withColumn("text", F.translate("text", " ", "\n"))
+    scores = lambda df: {r.doc_id: r.quality_score for r in score_quality(df, model).collect()}
+    assert scores(docs) == scores(broken)
+
+
+def test_compiled_rules_equal_plain_python(spark):
+    docs = spark.createDataFrame([(i, _text(i), i % 2) for i in range(400)], "doc_id long, text string, label int")
+    model = fit_rules(docs)
+    columns = [value.alias(name) for name, value in text_statistics(F.col("text")).items()]
+    for row in score_quality(docs, model).select("quality_score", *columns).collect():
+        held = [all((row[name] > limit) == above for name, above, limit in rule) for rule, _ in model.rules]
+        total = model.bias + sum(weight for fits, (_, weight) in zip(held, model.rules) if fits)
+        assert abs(row.quality_score - 1 / (1 + exp(-total))) < 1e-9
+
+
 def test_odd_rows_and_missing_classes(spark):
     rows = [(None, None, 1, 0.5), (1, "", None, 0.1), (1, "", 1, 0.1), (2, "x" * 100_000, 1, 0.2), (2, "\x00 \n", 1, 0.2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int, quality_score double")
