@@ -16,7 +16,8 @@ The boundary between small and large is where the two costs, counted over all
 sets, add up to the least. Candidates are first compared with one set of their
 list, the hub; only lists that still hold several components after that are
 compared in full across components, so a large group of copies needs about one
-comparison per member.
+comparison per member. There the hub also serves as a pivot, which rules out most
+pairs from what each of the two shares with it.
 """
 
 from __future__ import annotations
@@ -180,12 +181,39 @@ def _keys(sets: DataFrame, needed: Column) -> DataFrame:
     return small.union(large)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their sets and how many shingles they share."""
     one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     two = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
-    common = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(one, "a").join(two, "b").where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent).select("a", "b")
+    shared = F.size(F.array_intersect("s_a", "s_b")).alias("shared")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", shared)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that are similar enough."""
+    enough = F.col("shared") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return _compared(pairs, sets).where(enough).select("a", "b")
+
+
+def _across_parts(placed: DataFrame, spread: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets from different parts of one list, without those that cannot link.
+
+    Every set is compared with the list's hub. What two sets share lies either in
+    the hub, where the one with less in it sets the limit, or outside, likewise.
+    """
+    lists = ["key", "small"]
+    enough = lambda n_a, n_b, shared: shared * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+    # A set whose shared shingles are too few even for the smallest set of a list has no link there.
+    able = placed.join(spread.select(*lists, "least", F.col("hub.id").alias("b")), lists).where(enough("n", "least", F.col("common")))
+    able = stored(able.select(*lists, "part", "n", "common", F.col("id").alias("a"), "b"), "open-lists")
+    shared = _compared(able.select("a", "b").distinct(), sets).select("a", "b", F.col("shared").alias("inside"))
+    able = stored(able.join(shared, ["a", "b"]).withColumn("outside", F.col("common") - F.col("inside")).drop("b", "common"), "open-sets")
+    limit = F.least("inside", "inside_b") + F.least("outside", "outside_b")
+    there = lambda df: df.select(*lists, *[F.col(c).alias(f"{c}_b") for c in df.columns if c not in lists])
+    heads = able.groupBy(*lists, "part").agg(F.min("n").alias("n"), F.max("inside").alias("inside"), F.max("outside").alias("outside"))
+    across = heads.join(there(heads), lists).where((F.col("part") < F.col("part_b")) & enough("n", "n_b", limit))
+    pairs = across.select(*lists, "part", "part_b").join(able, [*lists, "part"]).join(there(able), [*lists, "part_b"])
+    return pairs.where(enough("n", "n_b", limit)).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
 
 
 def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +233,7 @@ def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             placed = placed.withColumn("part", F.coalesce("component", "id")).drop("member", "component")
         lists = ["key", "small"]
         spread = placed.groupBy(*lists).agg(
-            F.min("part").alias("low"), F.max("part").alias("high"),
+            F.min("part").alias("low"), F.max("part").alias("high"), F.min("n").alias("least"),
             F.min(F.struct(-F.col("centre"), F.xxhash64("id"), F.struct("n", "common", "part", "id").alias("hub")))["hub"].alias("hub"),
         ).where("low < high")
         spread = stored(spread, "mixed-lists")
@@ -215,13 +243,7 @@ def _link(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             pairs = placed.join(spread, lists).where((F.col("part") != F.col("hub.part")) & can_link("n", "hub.n", "common", "hub.common"))
             pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         else:
-            open_lists = stored(placed.join(spread.select(*lists), lists), "open-lists")
-            heads = open_lists.select(*lists, "part").distinct()
-            others = heads.withColumnRenamed("part", "other")
-            across = heads.join(others, lists).where("part < other")
-            there = open_lists.select(*lists, F.col("part").alias("other"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
-            pairs = across.join(open_lists, [*lists, "part"]).join(there, [*lists, "other"]).where(can_link("n", "n_b", "common", "common_b"))
-            pairs = pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+            pairs = _across_parts(placed, spread, sets, percent)
         found = stored(_verified(pairs, sets, percent), "links")
         if not found.isEmpty():
             known = found if parts is None else found.union(parts)
