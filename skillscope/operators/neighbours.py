@@ -2,28 +2,39 @@
 
 Features are skills held or not and the level, each scaled to deviation 1. So the
 squared distance is the weight of every skill that only one side holds, plus the
-weighted square of the levels' difference. Offers lie in groups of equal level and
-equal two heaviest (rarest) skills. What a profile lacks of those two, and how much
-the weight of the remaining skills differs, bounds its distance to a whole group
-from below. Each profile first meets the groups of lowest bound that hold enough
-offers, then every other group whose bound does not exceed what it found there.
+weighted square of the levels' difference. Offers lie in groups of equal level, equal
+two heaviest (rarest) skills and similar weight. What a profile lacks of those two, and
+how much the weight of the remaining skills differs, bounds its distance to a whole
+group from below. Each profile first meets the groups of lowest bound that hold enough
+offers, then every other group whose bound does not exceed what it found there. The
+offers of a group are compared at once with the profiles that visit it.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillscope.operators.forest import encoded
 from skillscope.operators.recommend import string_array
 
+# Tasks get this module by value, so workers need only numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Distances that are equal but summed in another order must tie.
 DIGITS = 9
 PROFILES_AT_ONCE = 64
+OFFERS_IN_GROUP = 2_000
+MOST_PARTS = 1_000_000  # of offers that share level and heaviest skills
+# Groups, and profiles that may visit them, in one piece of work.
+GROUPS_AT_ONCE, VISITORS_AT_ONCE = 100, 50_000
 
 
 @dataclass(frozen=True)
@@ -65,24 +76,28 @@ def grouped_offers(offers: DataFrame, scale: Scale, k: int) -> DataFrame:
     kept = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k).drop("place")
     heaviest = [F.coalesce(F.array_position(string_array(scale.skills), F.get("held", at)), F.lit(0)).cast("long") for at in (0, 1)]
     size = len(scale.skills) + 1
-    group = (F.col("seniority").cast("long") * size + heaviest[0]) * size + heaviest[1]
-    return kept.withColumns({"mass": scale.mass("held"), "group": group})
+    alike = (F.col("seniority").cast("long") * size + heaviest[0]) * size + heaviest[1]
+    kept = kept.withColumns({"mass": scale.mass("held"), "alike": alike})
+    place = F.row_number().over(Window.partitionBy("alike").orderBy("mass", "job_id")) - 1
+    part = F.least(F.floor(place / OFFERS_IN_GROUP), F.lit(MOST_PARTS - 1))
+    return kept.withColumn("group", F.col("alike") * MOST_PARTS + part).drop("alike")
 
 
 class GroupBounds:
     """Least distances from profiles to groups of offers.
 
-    There are at most as many groups as levels times pairs of known skills, however
-    many offers there are.
+    There are at most as many groups as levels times pairs of known skills, and one more
+    for every ``OFFERS_IN_GROUP`` offers.
     """
 
     def __init__(self, offers: DataFrame, scale: Scale):
         rows = offers.groupBy("group").agg(F.min("mass"), F.max("mass"), F.count("*")).orderBy("group").collect()
         self.group, low, high, self.offers = (np.array([row[at] for row in rows]) for at in range(4))
         size = len(scale.skills) + 1
-        self.level = self.group // (size * size)
+        alike = self.group // MOST_PARTS
+        self.level = alike // (size * size)
         # Place 0 stands for no skill and weighs nothing.
-        self.heaviest = np.stack([self.group // size % size, self.group % size])
+        self.heaviest = np.stack([alike // size % size, alike % size])
         self.weights = np.array([0.0, *scale.weights])
         self.place = {skill: at + 1 for at, skill in enumerate(scale.skills)}
         own = self.weights[self.heaviest].sum(axis=0)
@@ -121,7 +136,48 @@ def _visits(profiles: DataFrame, bounds: GroupBounds, k: int) -> DataFrame:
                     chosen.append(bounds.group[rest[row[rest] <= limit + 10.0**-DIGITS * 10]])
         return pd.Series(chosen)
 
-    return profiles.withColumn("group", F.explode(choose("level", "skills", "reached"))).drop("reached")
+    return profiles.withColumn("group", F.explode(choose("level", "skills", "reached")))
+
+
+def _held(bits: Sequence[bytes], width: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
+    return np.unpackbits(packed, axis=1, count=width).astype(float)
+
+
+def _met(visits: DataFrame, offers: DataFrame, scale: Scale, k: int, keys: Sequence[str]) -> DataFrame:
+    """The ``k`` nearest offers of every group that a profile visits, as far as ``reached`` allows."""
+    types = {field.name: field.dataType.simpleString() for field in [*visits.schema, *offers.schema]}
+    names = ["profile_id", "job_id", "salary_mean", "distance"]
+    weights, level = np.array(scale.weights), scale.level
+
+    def nearest(visitors: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        x, z = _held(visitors["bits"], len(weights)), _held(group["bits"], len(weights))
+        apart = visitors["level"].to_numpy(float)[:, None] - group["seniority"].to_numpy(float)
+        square = (x @ weights)[:, None] + z @ weights - 2 * (x * weights) @ z.T + level * apart**2
+        distance = np.round(np.abs(square), DIGITS)
+        limit = np.partition(distance, k - 1, axis=1)[:, k - 1] if len(group) > k else np.inf
+        row, column = np.nonzero(distance <= np.fmin(limit, visitors["reached"].to_numpy(float))[:, None])
+        order = np.lexsort((column, distance[row, column], row))
+        row, column = row[order], column[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, column = row[first], column[first]
+        return pd.DataFrame(dict(zip(names, (visitors["profile_id"].to_numpy()[row], group["job_id"].to_numpy()[column],
+                                             group["salary_mean"].to_numpy()[column], distance[row, column]))))
+
+    def meet(visitors: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=names)]
+        visitors, near = visitors.sort_values("group"), near.sort_values(["group", "job_id"])
+        asked, own = visitors["group"].to_numpy(), near["group"].to_numpy()
+        for group in np.unique(asked):
+            offered = near.iloc[slice(*np.searchsorted(own, [group, group + 1]))]
+            start, end = np.searchsorted(asked, [group, group + 1])
+            found += [nearest(visitors.iloc[at : min(at + PROFILES_AT_ONCE, end)], offered) for at in range(start, end, PROFILES_AT_ONCE)]
+        return pd.concat(found[1:] or found)
+
+    schema = f"profile_id {types['profile_id']}, job_id {types['job_id']}, salary_mean double, distance double"
+    tasks = 4 * offers.sparkSession.sparkContext.defaultParallelism
+    sides = [side.repartition(tasks, *keys).groupBy(*keys) for side in (visits, offers)]
+    return sides[0].cogroup(sides[1]).applyInPandas(meet, schema)
 
 
 def _closest(found: DataFrame, k: int) -> DataFrame:
@@ -143,18 +199,23 @@ def nearest_offers(profiles: DataFrame, offers: DataFrame, vocabulary: Sequence[
         columns = f"profile_id {types['profile_id']}, rank int, job_id {types['job_id']}, salary_mean double, distance double"
         return offers.sparkSession.createDataFrame([], columns)
     bounds = GroupBounds(grouped, scale)
+    tasks = 4 * offers.sparkSession.sparkContext.defaultParallelism
     own = profiles.select("profile_id", "level", scale.held("skills").alias("skills"))
-    own = own.withColumn("own_mass", scale.mass("skills"))
-
-    def measured(visits: DataFrame) -> DataFrame:
-        pairs = visits.join(grouped, "group").withColumn("shared", F.array_intersect("skills", "held"))
-        distance = F.col("own_mass") + F.col("mass") - 2 * scale.mass("shared") + scale.level * (F.col("level") - F.col("seniority")) ** 2
-        found = pairs.select("profile_id", "job_id", "salary_mean", F.round(F.abs(distance), DIGITS).alias("distance"))
-        return _closest(found, k)
-
-    first = measured(_visits(own.withColumn("reached", F.lit(None).cast("double")), bounds, k)).checkpoint()
+    own = own.withColumn("bits", encoded(scale.skills, "skills", "level")).checkpoint()
+    shares = -(-own.count() // VISITORS_AT_ONCE) or 1
+    piece = F.pmod(F.xxhash64("group"), F.lit(-(-len(bounds.group) // GROUPS_AT_ONCE)))
+    packed = grouped.select("group", "job_id", F.col("salary_mean").cast("double").alias("salary_mean"), "seniority",
+                            encoded(scale.skills, "held").alias("bits"), piece.alias("piece")).checkpoint()
+    packed = packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+
+    def measured(visitors: DataFrame) -> DataFrame:
+        visits = _visits(visitors.repartition(tasks), bounds, k).drop("skills")
+        visits = visits.withColumns({"piece": piece, "share": F.pmod(F.xxhash64("profile_id"), F.lit(shares)).cast("int")})
+        return _closest(_met(visits, packed, scale, k, ["piece", "share"]), k)
+
+    first = measured(own.withColumn("reached", F.lit(None).cast("double"))).checkpoint()
     reached = first.groupBy("profile_id").agg(F.max("distance").alias("reached"))
-    second = measured(_visits(own.join(reached, "profile_id"), bounds, k))
+    second = measured(own.join(reached, "profile_id"))
     return _closest(first.drop("rank").unionByName(second.drop("rank")), k).select("profile_id", "rank", "job_id", "salary_mean", "distance")
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillscope.operators.neighbours import nearest_offers, neighbour_salary
+from skillscope.operators import neighbours
+from skillscope.operators.neighbours import grouped_offers, nearest_offers, neighbour_salary, standard_scale
 from skillscope.plans.models import knn_salary
 from skillscope.plans.recommend import Market
 
@@ -59,6 +60,22 @@ def test_equals_full_comparison(spark):
     assert_equal(collected(nearest_offers(p, o, vocabulary)), plain_neighbours(p.collect(), o.collect(), vocabulary))
 
 
+def test_alike_offers_lie_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "OFFERS_IN_GROUP", 7)
+    monkeypatch.setattr(neighbours, "GROUPS_AT_ONCE", 3)
+    monkeypatch.setattr(neighbours, "VISITORS_AT_ONCE", 5)
+    names = list("ABCDEF")
+    rare = [(f"r{at}", [name], 4, 1.0) for at, name in enumerate("XY")]
+    # All but two offers hold both rarest known skills on the same level.
+    offers = [(f"j{at:03}", ["X", "Y", *(name for bit, name in enumerate(names) if at >> bit & 1)], 5, float(at)) for at in range(60)]
+    o = spark.createDataFrame(offers + rare, "job_id string, features array<string>, seniority int, salary_mean double")
+    p = spark.createDataFrame([(at, 4 + at % 3, names[: at % 7]) for at in range(20)], "profile_id long, level int, skills array<string>")
+    vocabulary = [*names, "X", "Y"]
+    sizes = grouped_offers(o, standard_scale(o, vocabulary), 5).groupBy("group").count().collect()
+    assert max(row["count"] for row in sizes) <= 7
+    assert_equal(collected(nearest_offers(p, o, vocabulary)), plain_neighbours(p.collect(), o.collect(), vocabulary))
+
+
 def test_few_and_no_offers(spark):
     offers = spark.createDataFrame([("a", ["X"], 5, 10.0), ("b", ["X"], 5, 20.0)], "job_id string, features array<string>, seniority int, salary_mean double")
     profiles = spark.createDataFrame([(1, 5, ["X"]), (2, 1, [])], "profile_id long, level int, skills array<string>")
