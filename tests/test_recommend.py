@@ -144,3 +144,19 @@ def test_profile_validation_reasons(spark):
     assert got == {1: "seniority", 2: "seniority", 3: "skills", 4: "unknown_skill", 5: "unknown_segment"}
     valid = {r["profile_id"]: r["skills"] for r in rc.valid_profiles(prof, ["A", "B"], ["s1"]).collect()}
     assert valid == {6: [], 7: ["A"]}
+
+
+def test_weighted_bundles_draw_inside_a_profile(spark):
+    profiles = spark.createDataFrame([(1, ["A"]), (2, [])], "profile_id long, skills array<string>")
+    pay = dict(zip("ABCDE", (2.0, 1.0, 1.0, 1.0, 2.0)))
+    impact = spark.createDataFrame([(key, skill, value) for key in (1, 2) for skill, value in pay.items()],
+                                   "profile_id long, skill string, expected_salary double")
+    bundles = rc.weighted_bundles(profiles, impact, n=400)
+    # Candidates are gathered once per profile, not once per draw.
+    plan = bundles._jdf.queryExecution().optimizedPlan().toString()
+    gathered = next(line for line in plan.splitlines() if "collect_list" in line)
+    assert "draw" not in gathered
+    rows = bundles.collect()
+    assert all(len(set(row["bundle"])) == 3 and row["bundle"] == sorted(row["bundle"]) for row in rows)
+    assert {tuple(row["bundle"]) for row in rows if row["profile_id"] == 1} == {("B", "C", "D"), ("B", "C", "E"), ("B", "D", "E"), ("C", "D", "E")}
+    assert len({tuple(row["bundle"]) for row in rows if row["profile_id"] == 2}) == 10
