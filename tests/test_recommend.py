@@ -106,6 +106,20 @@ def test_reach_and_next_skill_match_brute_force(spark, monkeypatch, seed, bits):
     assert got_next == want_next
 
 
+def test_fits_are_counted_without_a_row_per_pair(spark, monkeypatch):
+    # Small blocks make every profile meet several of them.
+    monkeypatch.setattr(rc, "PATTERNS_AT_ONCE", 20)
+    monkeypatch.setattr(rc, "PROFILES_AT_ONCE", 3)
+    rng = random.Random(5)
+    offers, segs_of = _random_market(rng, 150, list("ABCDEFG"), ["s1", "s2"])
+    profiles = [(pid, rng.randint(1, 9), sorted(rng.sample("ABCDEFG", rng.randint(0, 4))), rng.choice([None, ["s1"], ["s2", "s3"]]))
+                for pid in range(20)]
+    found = rc.OfferIndex(_vectors(spark, offers, segs_of)).fits(_profiles(spark, profiles))
+    want = {pid: _brute(offers, segs_of, *rest)[1] for pid, *rest in profiles}
+    assert {row["profile_id"]: row["fits"] for row in found.collect()} == {pid: fits for pid, fits in want.items() if fits}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("shapes_in_task", [0, 1000])
 def test_career_path_matches_greedy_brute_force(spark, shapes_in_task):
     rng = random.Random(7)
