@@ -29,4 +29,4 @@ def offer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         market.valid_profiles().checkpoint(), market.vocabulary,
         read_table(spark, data_dir, "skill_dictionary"), read_table(spark, data_dir, "segment_map"),
     )
-    return alerts.offer_alerts(spark, data_dir, TableStore.for_source(spark, data_dir).location("streams/alerts"), candidates)
+    return alerts.offer_alerts(spark, data_dir, TableStore.for_source(spark, data_dir).location("streams/alerts-by-shape"), candidates)

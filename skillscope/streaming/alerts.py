@@ -1,8 +1,9 @@
 """New offers that fit candidate profiles, kept up while offer pages arrive.
 
 Each batch matches its own offers with the profiles once and stores what fits, marked
-with the fetch it comes from. A later fetch of the same offer takes the earlier one's
-matches back: reading keeps only those of each offer's latest good fetch.
+by the shape (segment, level and skills) of the offer, since equal shapes fit the same
+profiles. A later fetch of the same offer takes the earlier one's matches back: reading
+keeps only those of each offer's latest good fetch, in the batch that brought it.
 """
 
 from __future__ import annotations
@@ -51,10 +52,8 @@ def offers_to_match(parsed: DataFrame, candidates: Candidates) -> DataFrame:
 
 
 def fitting_profiles(offers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(profile_id, fetch, asked, held) of each offer and profile that holds most of its skills."""
-    index = OfferIndex(offers)
-    pairs = index.pairs(profiles, -1).select("profile_id", "pattern_id", F.col("n").alias("asked"), F.col("m").cast("int").alias("held"))
-    return pairs.join(offers.select(*FETCH, F.xxhash64("segment", "seniority", "features").alias("pattern_id")), "pattern_id").drop("pattern_id")
+    """(profile_id, pattern_id, asked, held) of each shape of offers and profile that holds most of its skills."""
+    return OfferIndex(offers).pairs(profiles, -1).select("profile_id", "pattern_id", F.col("n").alias("asked"), F.col("m").cast("int").alias("held"))
 
 
 def offer_alerts(spark: SparkSession, data_dir: str, root: str, candidates: Candidates) -> DataFrame:
@@ -64,6 +63,7 @@ def offer_alerts(spark: SparkSession, data_dir: str, root: str, candidates: Cand
     batch rewrites its own matches, and rejected fetches are kept per batch.
     """
     latest = KeyedSink(spark, f"{root}/offers", OFFER, "job_link", [F.col("fetched_at").desc(), F.col("mark"), F.col("url"), F.col("_batch")])
+    profiles = candidates.profiles.distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fetches = batch.select("url", "fetched_at", "status", "html").checkpoint()
@@ -73,13 +73,16 @@ def offer_alerts(spark: SparkSession, data_dir: str, root: str, candidates: Cand
         # One page per link, so that its tags are its own.
         own = parsed.withColumn("_batch", F.lit(batch_id)).transform(latest.winners).where("titled").drop("_batch")
         offers = offers_to_match(own, candidates).checkpoint()
-        fitting_profiles(offers, candidates.profiles).write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+        shapes = offers.select(*FETCH, F.xxhash64("segment", "seniority", "features").alias("pattern_id")).distinct()
+        shapes.write.mode("overwrite").parquet(f"{root}/shapes/batch={batch_id}")
+        fitting_profiles(offers, profiles).write.mode("overwrite").parquet(f"{root}/fits/batch={batch_id}")
 
     run_available(file_stream(spark, data_dir, "offer_pages"), handle, f"{root}/_checkpoint")
-    kept = latest.read().where("titled").select(*FETCH)
-    kind = candidates.profiles.schema["profile_id"].dataType.simpleString()
-    schema = f"profile_id {kind}, asked int, held int, job_link string, fetched_at timestamp_ntz, mark long, url string"
-    if not written(spark, f"{root}/alerts"):
-        return spark.createDataFrame([], schema).select("profile_id", "job_link", "asked", "held")
-    alerts = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/alerts")
-    return alerts.join(kept, FETCH).select("profile_id", "job_link", "asked", "held").distinct()
+    kind = profiles.schema["profile_id"].dataType.simpleString()
+    columns = {"shapes": "job_link string, fetched_at timestamp_ntz, mark long, url string, pattern_id long",
+               "fits": f"profile_id {kind}, pattern_id long, asked int, held int"}
+    if not written(spark, f"{root}/fits"):
+        return spark.createDataFrame([], f"profile_id {kind}, job_link string, asked int, held int")
+    shapes, fits = (spark.read.schema(f"{fields}, batch long").parquet(f"{root}/{name}") for name, fields in columns.items())
+    kept = latest.read().where("titled").select(*FETCH, F.col("_batch").alias("batch")).join(shapes, [*FETCH, "batch"])
+    return fits.join(kept, ["batch", "pattern_id"]).select("profile_id", "job_link", "asked", "held")

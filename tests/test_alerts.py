@@ -11,7 +11,7 @@ from skillscope.operators import extract as ex
 from skillscope.operators.warehouse import canonical_skills, seniority_dimension
 from skillscope.plans.recommend import Market
 from skillscope.sources.tables import SCHEMAS, read_table
-from skillscope.streaming.alerts import Candidates, offer_alerts
+from skillscope.streaming.alerts import Candidates, fitting_profiles, offer_alerts
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,10 @@ def test_any_order_and_restarts(spark, market, sf_dir, tmp_path):
         got = offer_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), candidates)
     rows = [tuple(row) for row in got.collect()]
     assert len(rows) == len(set(rows)) and set(rows) == want
+
+
+def test_offers_of_one_shape_are_matched_once(spark):
+    fetches = [(f"/pl/job/{i}", None, i, f"https://example.com/pl/job/{i}", "s1", 3, ["A", "B"]) for i in range(50)]
+    offers = spark.createDataFrame(fetches, "job_link string, fetched_at timestamp_ntz, mark long, url string, segment string, seniority int, features array<string>")
+    profiles = spark.createDataFrame([(1, 5, ["A", "B"], None), (2, 5, ["A"], None)], "profile_id long, level int, skills array<string>, segs array<string>")
+    assert [(r["profile_id"], r["asked"], r["held"]) for r in fitting_profiles(offers, profiles).collect()] == [(1, 2, 2)]
